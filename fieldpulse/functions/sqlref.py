@@ -35,3 +35,14 @@ def moisture_category_sql(m: str) -> str:
     return (f"(CASE WHEN {m} IS NULL OR isnan({m}) THEN NULL WHEN {m} >= 0 AND {m} < 20 THEN 'Very Low' "
             f"WHEN {m} >= 20 AND {m} < 40 THEN 'Low' WHEN {m} >= 40 AND {m} < 60 THEN 'Moderate' "
             f"WHEN {m} >= 60 AND {m} < 80 THEN 'High' ELSE 'Very High' END)")
+
+
+def safe_div_sql(num: str, den: str) -> str:
+    return (f"(CASE WHEN ({num}) IS NULL OR ({den}) IS NULL THEN NULL WHEN ({den}) <> 0 THEN ({num}) / ({den}) "
+            f"WHEN ({num}) > 0 THEN CAST('inf' AS DOUBLE) WHEN ({num}) < 0 THEN CAST('-inf' AS DOUBLE) "
+            f"ELSE NULL END)")
+
+
+def series_window(keys: str, frame: str = "") -> str:
+    part = f"PARTITION BY {keys} " if keys else ""
+    return f"OVER ({part}ORDER BY timestamp, record_id {frame})"
