@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -28,6 +29,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, (np.floating,)):
