@@ -11,7 +11,7 @@ from ..functions.calendar import ntz, parse_timestamp
 from ..functions.sqlref import (moisture_category_sql, safe_div_sql, series_window,
                                 soil_status_sql)
 from ..operators import features as fx
-from ..operators.ordering import with_positions
+from ..ml.split import assign_split
 from ..operators.summaries import latest_per_key
 from ..sources.tables import load, readings
 
@@ -325,31 +325,6 @@ def stratified_split(spark: SparkSession, data_dir: str, test_fraction: float =
     return assign_split(df, "soil_status", test_fraction, seed)
 
 
-def assign_split(df: DataFrame, label: str | None, test_fraction: float, seed: int,
-                 id_col: str = "record_id") -> DataFrame:
-    """Add ``split`` ('train'/'test').  Rows are ranked by a seeded hash of
-    their id within each label (or overall when ``label`` is None) and the
-    first round(fraction * count) ranks go to test: exact per-label counts,
-    deterministic on reruns, and computed with a parallel global sort rather
-    than a window per label."""
-    keys = [label] if label else []
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
-    positioned = with_positions(hashed, [*keys, "_h", id_col], "_pos")
-    if not keys:
-        n = positioned.count()
-        ntest = int(n * test_fraction + 0.5)
-        return positioned.withColumn(
-            "split", F.when(F.col("_pos") < ntest, "test").otherwise("train")).drop("_h", "_pos")
-    # One row per label: a proven small side.
-    bounds = positioned.groupBy(*keys).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    bounds = bounds.withColumn("_ntest", F.floor(F.col("_n") * F.lit(test_fraction) + F.lit(0.5)))
-    joined = positioned.join(F.broadcast(bounds), keys)
-    return joined.withColumn(
-        "split", F.when(F.col("_pos") - F.col("_start") < F.col("_ntest"), "test").otherwise("train")
-    ).drop("_h", "_pos", "_start", "_n", "_ntest")
-
-
 def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 48 status features for single observations without history."""
     obs = load(spark, data_dir, "observations", "obs_id", M, T, H, "observed_at")
