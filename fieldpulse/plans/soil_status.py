@@ -331,3 +331,39 @@ def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = obs.where(F.col(M).isNotNull() & F.col(T).isNotNull() & F.col(H).isNotNull())
     cols = fx.snapshot_feature_columns(F.col(M), F.col(T), F.col(H), F.col("observed_at"))
     return obs.select("obs_id", *[c.alias(n) for n, c in cols.items()])
+
+
+def _snapshot_sql() -> str:
+    m, t, h = "soil_moisture_percent", "temperature_celsius", "humidity_percent"
+    src = {"moisture": m, "temp": t, "humidity": h}
+    cols = {m: m, t: t, h: h,
+            "hour_sin": "sin(2 * pi() * hour(observed_at) / 24)", "hour_cos": "cos(2 * pi() * hour(observed_at) / 24)",
+            "day_of_year_sin": "sin(2 * pi() * dayofyear(observed_at) / 365)",
+            "day_of_year_cos": "cos(2 * pi() * dayofyear(observed_at) / 365)",
+            "month_sin": "sin(2 * pi() * month(observed_at) / 12)",
+            "month_cos": "cos(2 * pi() * month(observed_at) / 12)"}
+    for name in fx.LAGS + fx.ROLLING:
+        cols[name] = src[name.split("_")[0]]
+    for name in fx.ROLLING_STD:
+        cols[name] = "0.1"
+    for name in fx.CHANGES:
+        cols[name] = "0.0"
+    cols.update({
+        "temp_humidity_interaction": f"{t} * {h}",
+        "moisture_temp_ratio": safe_div_sql(m, f"{t} + 1"),
+        "moisture_humidity_ratio": safe_div_sql(m, f"{h} + 1"),
+        "temp_humidity_ratio": safe_div_sql(t, f"{h} + 1"),
+        "moisture_squared": f"{m} * {m}", "temp_squared": f"{t} * {t}", "humidity_squared": f"{h} * {h}",
+        "dryness_index": safe_div_sql(safe_div_sql(t, f"{h} + 1"), f"{m} + 1"),
+        "moisture_deficit": f"greatest(0.0, 60.0 - {m})", "heat_stress_index": f"greatest(0.0, {t} - 30.0)",
+        "humidity_stress_index": f"abs({h} - 60.0)",
+        "critical_low_risk": f"CAST({m} < 30 AND {t} > 30 AND {h} < 50 AS INTEGER)",
+        "critical_high_risk": f"CAST({m} > 70 AND {t} < 25 AND {h} > 75 AS INTEGER)"})
+    for name in fx.STABILITY:
+        cols[name] = "10.0"
+    body = ",\n       ".join(f"{cols[c]} AS {c}" for c in fx.STATUS_FEATURES)
+    return (f"SELECT obs_id,\n       {body}\nFROM observations\n"
+            f"WHERE {m} IS NOT NULL AND {t} IS NOT NULL AND {h} IS NOT NULL")
+
+
+SNAPSHOT_FEATURES_SQL = _snapshot_sql()

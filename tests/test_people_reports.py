@@ -84,3 +84,14 @@ def test_moisture_range_rejects_bad_parameters(spark, sf_check):
         r.readings_in_moisture_range(spark, sf_check, min_moisture=-1)
     with pytest.raises(ValueError):
         r.readings_in_moisture_range(spark, sf_check, start_date="2024-02-02", end_date="2024-02-01")
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (p.load_farms, p.LOAD_FARMS_SQL),
+    (p.assignments_after_changes, p.ASSIGNMENTS_AFTER_CHANGES_SQL),
+])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_more_matches_sql(spark, fn, sql, scale):
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(fn(spark, d), duck(d, sql))

@@ -125,3 +125,10 @@ def test_snapshot_features_columns(spark, sf_check):
     assert out.columns == ["obs_id", *fx.STATUS_FEATURES]
     r = out.first()
     assert r.moisture_lag_1 == r.soil_moisture_percent and r.moisture_stability == 10.0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_features_match_sql(spark, scale):
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(s.snapshot_features(spark, d), duck(d, s.SNAPSHOT_FEATURES_SQL))
