@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from ..functions.sqlref import mean2
 from ..operators import dimensions as dim
 from ..operators.filters import filter_date_range, in_range, report_window
 from ..operators.ordering import number_rows
+from ..session import state_path
+from ..sources import sinks
 from ..sources.tables import load, readings
 
 M, T, H = "soil_moisture_percent", "temperature_celsius", "humidity_percent"
@@ -65,11 +68,24 @@ def _report_aggs(end_date):
     return aggs, structs
 
 
-def period_report_summary(spark: SparkSession, data_dir: str, end_date=DEFAULT_END) -> DataFrame:
-    """Daily, weekly and monthly report summaries ending at end_date 00:00."""
+def period_report_summary(spark: SparkSession, data_dir: str, end_date=DEFAULT_END,
+                          export_to: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly report summaries ending at end_date 00:00.
+    Each report's summary, readings and predictions sections are exported
+    as CSV under ``{type}_report_{yyyyMMdd}``."""
     aggs, structs = _report_aggs(end_date)
     one = _report_events(spark, data_dir, end_date).agg(*aggs)
-    return one.select(F.inline(F.array(*structs)))
+    summary = one.select(F.inline(F.array(*structs))).checkpoint(eager=True)
+    out = export_to or state_path(spark, "reports", f"run-{uuid.uuid4().hex}")
+    day = parse_date(end_date)
+    for rtype in REPORT_DAYS:
+        base = f"{out.rstrip('/')}/{sinks.report_name(rtype, day)}"
+        sinks.export_csv(summary.where(F.col("report_type") == rtype), f"{base}/summary")
+        sinks.export_csv(period_report_readings(spark, data_dir, end_date, rtype).orderBy("row_no"),
+                         f"{base}/readings")
+        sinks.export_csv(period_report_predictions(spark, data_dir, end_date, rtype).orderBy("row_no"),
+                         f"{base}/predictions")
+    return summary
 
 
 def _summary_sql() -> str:

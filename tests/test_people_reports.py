@@ -95,3 +95,27 @@ def test_more_matches_sql(spark, fn, sql, scale):
     import os
     d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(fn(spark, d), duck(d, sql))
+
+
+def test_published_tables(spark, sf_check, tmp_path):
+    out = p.load_users(spark, sf_check, publish_to=str(tmp_path / "users"))
+    accepted = out.where("outcome = 'accepted'").count()
+    from fieldpulse.sources import sinks
+    users = sinks.latest(spark, str(tmp_path / "users"))
+    base = spark.read.parquet(f"{sf_check}/users.parquet")
+    assert users.count() == base.count() + accepted
+    assert users.select("id").distinct().count() == users.count()
+    p.unassign_technicians(spark, sf_check, publish_to=str(tmp_path / "a"))
+    after = sinks.latest(spark, str(tmp_path / "a"))
+    removed = p.unassign_technicians(spark, sf_check, publish_to=str(tmp_path / "b")) \
+        .where("outcome = 'unassigned'").count()
+    assert after.count() == spark.read.parquet(f"{sf_check}/assignments.parquet").count() - removed
+
+
+def test_report_export_sections(spark, sf_check, tmp_path):
+    r.period_report_summary(spark, sf_check, export_to=str(tmp_path))
+    import os
+    names = sorted(os.listdir(tmp_path))
+    assert names == ["daily_report_20240701", "monthly_report_20240701", "weekly_report_20240701"]
+    rows = spark.read.option("header", True).csv(str(tmp_path / "weekly_report_20240701" / "readings"))
+    assert rows.count() == r.period_report_readings(spark, sf_check, report_type="weekly").count()
