@@ -11,7 +11,7 @@ its offset plus its position within the partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -21,11 +21,14 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "_pos",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, return_total: bool = False):
     """Add a 0-based position of each row in ``order`` (which must be total).
 
-    The result is checkpointed (reliably, under the session's checkpoint
-    folder) and cheap to reuse.
+    The tagged rows are checkpointed (reliably, under the session's
+    checkpoint folder), so positions stay fixed if tasks are re-run.  The
+    per-partition counts, one row per partition, become a literal offset
+    map.  With ``return_total`` the row count is returned as well:
+    ``(frame, total)``.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -35,17 +38,15 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "_pos",
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    counts = (tagged.groupBy(F.shiftright("_mid", _LOW_BITS).alias("_pid"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    # At most one row per partition: a proven small side.
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (tagged.join(F.broadcast(offsets),
-                        F.shiftright(tagged["_mid"], _LOW_BITS) == offsets["_pid"])
-            .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_MASK)))
-            .drop("_mid", "_pid", "_off"))
+    pid = F.shiftright(F.col("_mid"), _LOW_BITS)
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy(pid.alias("_pid")).count().collect())
+    offsets, total = [], 0
+    for p, c in counts:
+        offsets += [F.lit(p), F.lit(total)]
+        total += c
+    offset = F.element_at(F.create_map(*offsets), pid) if offsets else F.lit(0).cast("long")
+    out = tagged.withColumn(name, offset + F.col("_mid").bitwiseAND(F.lit(_LOW_MASK))).drop("_mid")
+    return (out, total) if return_total else out
 
 
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no") -> DataFrame:

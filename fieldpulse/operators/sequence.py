@@ -36,10 +36,8 @@ def bounded_window(df: DataFrame, keys: list[str], order: list[str], lookback: i
     total).  ``build`` may only use row frames reaching back at most
     ``lookback`` rows and no following rows."""
     spark = df.sparkSession
-    positioned = with_positions(df, [*keys, *order], "_pos")
+    positioned, total = with_positions(df, [*keys, *order], "_pos", return_total=True)
     if bucket_rows is None:
-        total = positioned.agg(F.max("_pos")).first()[0]
-        total = 0 if total is None else total + 1
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         bucket_rows = min(MAX_BUCKET_ROWS, max(MIN_BUCKET_ROWS, math.ceil(total / max(parts, 1))))
     bucket = F.floor(F.col("_pos") / F.lit(bucket_rows)).cast("long")

@@ -78,16 +78,28 @@ def period_report_summary(spark: SparkSession, data_dir: str, end_date=DEFAULT_E
     summary = one.select(F.inline(F.array(*structs))).checkpoint(eager=True)
     out = export_to or state_path(spark, "reports", f"run-{uuid.uuid4().hex}")
     day = parse_date(end_date)
-    for rtype in REPORT_DAYS:
+    # The windows share their end, so each shorter window's rows are the tail
+    # of the widest window's ordered rows: number once, then shift.
+    widest = max(REPORT_DAYS, key=REPORT_DAYS.get)
+    all_readings = period_report_readings(spark, data_dir, end_date, widest)
+    all_predictions = period_report_predictions(spark, data_dir, end_date, widest)
+    for rtype, days in REPORT_DAYS.items():
+        start, _ = report_window(end_date, days)
         base = f"{out.rstrip('/')}/{sinks.report_name(rtype, day)}"
         sinks.export_csv(summary.where(F.col("report_type") == rtype), f"{base}/summary")
-        sinks.export_csv(period_report_readings(spark, data_dir, end_date, rtype).orderBy("row_no"),
-                         f"{base}/readings")
-        sinks.export_csv(period_report_predictions(spark, data_dir, end_date, rtype).orderBy("row_no"),
+        sinks.export_csv(_tail(all_readings, "timestamp", start), f"{base}/readings")
+        sinks.export_csv(_tail(all_predictions, "prediction_for", start).drop("in_preview"),
                          f"{base}/predictions")
     return summary
 
 
+def _tail(numbered: DataFrame, column: str, start: dt.datetime) -> DataFrame:
+    """Rows of a numbered section from ``start`` on, renumbered from 1."""
+    before = numbered.where(F.col(column) < ntz(start)).count()
+    shifted = numbered.where(F.col(column) >= ntz(start)).withColumn("row_no", F.col("row_no") - F.lit(before))
+    return shifted.withColumn("in_preview", F.col("row_no") <= 10).orderBy("row_no")
+
+
 def _summary_sql() -> str:
     parts = []
     end = parse_date(DEFAULT_END)
