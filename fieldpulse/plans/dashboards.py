@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import ntz, parse_timestamp
+from ..functions.rounding import exact_sum
 from ..functions.sqlref import mean2
 from ..operators import summaries
 from ..operators.filters import filter_date_range, filter_location, date_range_condition
@@ -38,9 +39,9 @@ def network_overview(spark: SparkSession, data_dir: str, location: str | None =
     # measures combine exactly in the second step.
     per_loc = (df.withColumn("_k", keep).groupBy("location")
                .agg(F.count(F.when(F.col("_k"), 1)).alias("n"),
-                    F.sum(F.when(F.col("_k"), F.col(M).cast("decimal(24,8)"))).alias("sm"),
-                    F.sum(F.when(F.col("_k"), F.col(T).cast("decimal(24,8)"))).alias("st"),
-                    F.sum(F.when(F.col("_k"), F.col(H).cast("decimal(24,8)"))).alias("sh"),
+                    exact_sum(F.when(F.col("_k"), F.col(M))).alias("sm"),
+                    exact_sum(F.when(F.col("_k"), F.col(T))).alias("st"),
+                    exact_sum(F.when(F.col("_k"), F.col(H))).alias("sh"),
                     F.max(F.when(F.col("_k"), F.col("timestamp"))).alias("last")))
     total = F.sum("n")
     return per_loc.agg(

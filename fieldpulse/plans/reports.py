@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import ntz, parse_date
-from ..functions.rounding import exact, mean_half_up
+from ..functions.rounding import exact, exact_sum, mean_half_up
 from ..functions.sqlref import mean2
 from ..operators import dimensions as dim
 from ..operators.filters import filter_date_range, in_range, report_window
@@ -175,7 +175,7 @@ def technician_period_report(spark: SparkSession, data_dir: str, end_date=DEFAUL
         inw = _window_cond("t", start, end)
         rr = inw & (F.col("kind") == "r")
         m = F.when(rr, F.col("m"))
-        parts += [F.sum(exact(m)).alias(f"{rtype}_s"), F.min(m).alias(f"{rtype}_min"),
+        parts += [exact_sum(m).alias(f"{rtype}_s"), F.min(m).alias(f"{rtype}_min"),
                   F.max(m).alias(f"{rtype}_max"), F.count(F.when(rr, 1)).alias(f"{rtype}_rc"),
                   F.count(F.when(inw & (F.col("kind") == "p"), 1)).alias(f"{rtype}_pc")]
     per_loc = events.groupBy("location").agg(*parts)
