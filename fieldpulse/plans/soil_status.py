@@ -240,7 +240,7 @@ def training_frame(readings_df: DataFrame, keys: tuple[str, ...] = ("sensor_id",
     feats = fx.status_feature_frame(readings_df, keys)
     labelled = feats.withColumn("soil_status", rules.soil_status(M, T, H)) \
         .withColumn("irrigation_recommendation", rules.irrigation_recommendation("soil_status"))
-    return labelled.na.drop(subset=list(fx.STATUS_FEATURES))
+    return labelled.where(fx.complete_features())
 
 
 def status_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
