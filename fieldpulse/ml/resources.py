@@ -1,0 +1,34 @@
+"""Sizing MLlib tree learners to the executors they run on.
+
+Tree learners aggregate split statistics in a buffer of up to
+``maxMemoryInMB`` per task.  With many task slots per JVM a fixed 256 MB
+exhausts small heaps (and an out-of-memory error stops the whole
+SparkContext), so the buffer is a quarter of the heap shared by the slots
+of one JVM, between 16 and 256 MB.  The setting only changes how many tree
+nodes are split per pass, not the fitted model.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+_UNITS = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+
+
+def _megabytes(text: str) -> float:
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in _UNITS:
+        return float(text[:-1]) * _UNITS[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap = _megabytes(conf.get("spark.driver.memory", "1g"))
+        slots = sc.defaultParallelism
+    else:
+        heap = _megabytes(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1")) or 1
+    return int(max(16, min(256, heap * 0.25 / max(slots, 1))))
