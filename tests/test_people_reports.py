@@ -42,6 +42,7 @@ def test_technician_overview_with_location(spark, sf_check):
 
 
 def test_assignment_outcomes_on_hand_rows(spark):
+    # Users, readings and change requests made up for the test.
     users = spark.createDataFrame([(1, "technician"), (2, "farmer")], "id long, role string")
     readings = spark.createDataFrame([("North",)], "location string")
     assignments = spark.createDataFrame([(1, "North")], "technician_id long, location string")
@@ -61,6 +62,7 @@ def test_assignment_outcomes_on_hand_rows(spark):
 
 
 def test_farm_requests_on_hand_rows(spark):
+    # Registration forms made up for the test, covering each size rule.
     from fieldpulse.operators import dimensions as dim
     rows = [(1, 7, "North", None, "0", None), (2, 7, "other", "", "2", "x"), (3, 7, "North", None, "2.5", ""),
             (4, 7, "North", None, "1,200", ""), (5, 7, "other", "East", " 3.456 ", None),

@@ -62,6 +62,7 @@ def test_moisture_categories(spark):
 
 
 def test_window_features_on_hand_series(spark):
+    # Readings made up for the test.
     # One sensor in time order, a second sensor interleaved in time.
     rows = [(1, "A", "2024-01-01 00:00:00", 10.0), (2, "B", "2024-01-01 00:30:00", 99.0),
             (3, "A", "2024-01-01 01:00:00", 20.0), (4, "B", "2024-01-01 01:30:00", 98.0),
@@ -109,6 +110,7 @@ def test_stratified_split_counts_and_determinism(spark, sf_check):
 
 
 def test_training_frame_drops_first_three_and_zero_over_zero(spark):
+    # Readings made up for the test; row 4 has moisture 0 at temperature -1.
     rows = [(i, "A", f"2024-01-01 0{i}:00:00", 10.0 + i, 25.0, 60.0) for i in range(6)]
     rows[4] = (4, "A", "2024-01-01 04:00:00", 0.0, -1.0, 60.0)
     df = (spark.createDataFrame(rows, "record_id long, sensor_id string, ts string, m double, t double, h double")
