@@ -22,13 +22,24 @@ def _megabytes(text: str) -> float:
     return float(text) / (1024 * 1024)
 
 
-def tree_memory_mb(spark: SparkSession) -> int:
+def _heap_and_slots(spark: SparkSession) -> tuple[float, int]:
     sc = spark.sparkContext
     conf = sc.getConf()
     if sc.master.startswith("local"):
-        heap = _megabytes(conf.get("spark.driver.memory", "1g"))
-        slots = sc.defaultParallelism
-    else:
-        heap = _megabytes(conf.get("spark.executor.memory", "1g"))
-        slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1")) or 1
+        return _megabytes(conf.get("spark.driver.memory", "1g")), sc.defaultParallelism
+    heap = _megabytes(conf.get("spark.executor.memory", "1g"))
+    slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1")) or 1
+    return heap, slots
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    heap, slots = _heap_and_slots(spark)
     return int(max(16, min(256, heap * 0.25 / max(slots, 1))))
+
+
+def concurrent_fits(spark: SparkSession, wanted: int) -> int:
+    """How many tree ensembles to fit at once.  Fitted trees are collected on
+    the driver, so concurrency is bounded by the driver heap: one fit per
+    1.5 GB."""
+    heap = _megabytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    return max(1, min(wanted, int(heap // 1536)))
