@@ -121,3 +121,21 @@ def test_report_export_sections(spark, sf_check, tmp_path):
     assert names == ["daily_report_20240701", "monthly_report_20240701", "weekly_report_20240701"]
     rows = spark.read.option("header", True).csv(str(tmp_path / "weekly_report_20240701" / "readings"))
     assert rows.count() == r.period_report_readings(spark, sf_check, report_type="weekly").count()
+
+
+def test_technician_scope_rules(spark):
+    # Technicians and assignments made up for the test.
+    techs = spark.createDataFrame([(1,), (2,), (3,)], "technician_id long")
+    pairs = spark.createDataFrame([(1, "B"), (1, "A"), (2, "C")], "technician_id long, location string")
+
+    def scope(location):
+        rows, labels = p.technician_scope(techs, pairs, location)
+        got = {}
+        for r in rows.collect():
+            got.setdefault(r.technician_id, set()).add(r.location)
+        return got, {r.technician_id: r.scope_location for r in labels.collect()}
+
+    rows, labels = scope(None)
+    assert rows == {1: {"A"}, 2: {"C"}} and labels == {1: "A", 2: "C", 3: None}
+    rows, labels = scope("B")
+    assert rows == {1: {"B"}, 2: {"C"}} and labels == {1: "B", 2: None, 3: None}
