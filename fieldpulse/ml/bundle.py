@@ -60,3 +60,17 @@ def latest_bundle(spark: SparkSession, name: str, key: str) -> tuple[str, dict]
 
 def load_part(path: str, part: str, model_class):
     return model_class.load(f"{path}/{part}")
+
+
+# Loaded models by (application, bundle path).  A bundle folder never
+# changes once registered, so a loaded copy stays valid for the lifetime of
+# the SparkContext that loaded it; only the latest load is kept.
+_LOADED: dict[tuple[str, str], object] = {}
+
+
+def cached(spark: SparkSession, path: str, loader):
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = loader()
+    return _LOADED[key]
