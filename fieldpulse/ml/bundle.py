@@ -64,13 +64,15 @@ def load_part(path: str, part: str, model_class):
 
 # Loaded models by (application, bundle path).  A bundle folder never
 # changes once registered, so a loaded copy stays valid for the lifetime of
-# the SparkContext that loaded it; only the latest load is kept.
+# the SparkContext that loaded it; the few most recent loads are kept.
 _LOADED: dict[tuple[str, str], object] = {}
+_KEEP = 4
 
 
 def cached(spark: SparkSession, path: str, loader):
     key = (spark.sparkContext.applicationId, path)
     if key not in _LOADED:
-        _LOADED.clear()
+        while len(_LOADED) >= _KEEP:
+            _LOADED.pop(next(iter(_LOADED)))
         _LOADED[key] = loader()
     return _LOADED[key]
