@@ -16,6 +16,8 @@ from ..functions import rules
 from ..functions.sqlref import moisture_category_sql
 from ..ml import metrics
 from ..operators.asof import asof_latest
+from ..operators.filters import filter_location
+from ..operators.ordering import number_rows
 from ..sources.tables import load, readings
 
 M = "soil_moisture_percent"
@@ -127,3 +129,20 @@ UNION ALL
 SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
        sum(f1 * support) / sum(support), sum(support), (SELECT accuracy FROM acc) FROM f
 """
+
+
+def forecast_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stored forecast steps newest first (ties: larger id), numbered, for one
+    location or all."""
+    fc = filter_location(load(spark, data_dir, "forecasts", "id", "location", "timestamp", "predicted_category",
+                              "predicted_moisture_value", "confidence", "created_at"), location)
+    numbered = number_rows(fc, [F.col("timestamp").desc(), F.col("id").desc()], "position")
+    return numbered.select("position", "id", "location", "timestamp", "predicted_category",
+                           "predicted_moisture_value", "confidence", "created_at")
+
+
+FORECAST_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY timestamp DESC, id DESC) AS position, id, location, timestamp,
+       predicted_category, predicted_moisture_value, confidence, created_at
+FROM forecasts
+"""
