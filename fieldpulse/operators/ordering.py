@@ -26,8 +26,8 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "_pos",
 
     The tagged rows are checkpointed (reliably, under the session's
     checkpoint folder), so positions stay fixed if tasks are re-run.  The
-    per-partition counts, one row per partition, become a literal offset
-    map.  With ``return_total`` the row count is returned as well:
+    per-partition counts, one row per partition, become a literal array of
+    offsets.  With ``return_total`` the row count is returned as well:
     ``(frame, total)``.
     """
     spark = df.sparkSession
@@ -39,12 +39,13 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "_pos",
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     pid = F.shiftright(F.col("_mid"), _LOW_BITS)
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy(pid.alias("_pid")).count().collect())
+    counts = dict(tagged.groupBy(pid.alias("_pid")).count().collect())
     offsets, total = [], 0
-    for p, c in counts:
-        offsets += [F.lit(p), F.lit(total)]
-        total += c
-    offset = F.element_at(F.create_map(*offsets), pid) if offsets else F.lit(0).cast("long")
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    # An array is read by index, at the same cost for any number of partitions.
+    offset = F.get(F.lit(offsets or [0]).cast("array<bigint>"), pid.cast("int"))
     out = tagged.withColumn(name, offset + F.col("_mid").bitwiseAND(F.lit(_LOW_MASK))).drop("_mid")
     return (out, total) if return_total else out
 
