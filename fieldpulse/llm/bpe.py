@@ -27,7 +27,7 @@ from tokenizers.models import BPE
 from ..sources.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 500_000      # words and fragments whose codes a task keeps, at most
+REMEMBERED = 200_000      # words and fragments whose codes a task keeps, at most
 
 # Unicode white space, which separates words and is dropped.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -85,9 +85,9 @@ class WordCodes(dict):
         if code is None:
             model = self.final if last else self.inner
             code = array("i", [t.id for t in model.tokenize(chars)]).tobytes()
-            if len(self.fragments) >= REMEMBERED:
+            if len(self.fragments) >= REMEMBERED // 4:
                 self.fragments.clear()
-            if len(chars) <= 64:
+            if len(chars) <= 16:
                 self.fragments[chars, last] = code
         return code
 
@@ -146,8 +146,8 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared.value.__getitem__
         for batch in batches:
-            flat, ends = batch.values.to_numpy().tolist(), batch.offsets.to_numpy().tolist()
-            yield pa.array([" ".join(map(token, flat[a:b])) for a, b in zip(ends, ends[1:])], pa.string())
+            flat, ends = batch.values.to_numpy(), batch.offsets.to_numpy().tolist()
+            yield pa.array([" ".join(map(token, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string())
 
     return text(ids)
 
