@@ -57,7 +57,8 @@ def ntz(value: dt.datetime) -> Column:
 
 def epoch_seconds_to_ntz(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock timestamp_ntz, independent of the
-    session time zone."""
-    s = _c(seconds).cast("decimal(18,6)")
+    session time zone; null beyond the years 1 to 9999."""
+    x = _c(seconds)
+    s = F.when(x.between(-62_135_596_800, 253_402_300_799), x).cast("decimal(18,6)")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), s)

@@ -50,8 +50,10 @@ def latest_bundle(spark: SparkSession, name: str, key: str) -> tuple[str, dict]
     try:
         index = spark.read.schema("saved_at string, path string").json(f"{_root(spark, name, key)}/_index")
         row = index.orderBy(F.col("saved_at").desc()).first()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     if row is None:
         return None
     meta = json.loads(spark.read.text(f"{row.path}/meta").first()[0])

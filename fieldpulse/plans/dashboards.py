@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import ntz, parse_timestamp
-from ..functions.rounding import exact_sum
+from ..functions.rounding import exact_sum, ratio_half_up
 from ..functions.sqlref import mean2
 from ..operators import summaries
 from ..operators.filters import filter_date_range, filter_location, date_range_condition
@@ -46,9 +46,9 @@ def network_overview(spark: SparkSession, data_dir: str, location: str | None =
     total = F.sum("n")
     return per_loc.agg(
         F.coalesce(total, F.lit(0)).cast("long").alias("record_count"),
-        F.when(total > 0, F.round(F.sum("sm") / total, 2).cast("double")).alias("avg_moisture"),
-        F.when(total > 0, F.round(F.sum("st") / total, 2).cast("double")).alias("avg_temperature"),
-        F.when(total > 0, F.round(F.sum("sh") / total, 2).cast("double")).alias("avg_humidity"),
+        ratio_half_up(F.sum("sm"), total).alias("avg_moisture"),
+        ratio_half_up(F.sum("st"), total).alias("avg_temperature"),
+        ratio_half_up(F.sum("sh"), total).alias("avg_humidity"),
         F.max("last").alias("last_update"),
         F.count(F.lit(1)).alias("location_count"),
         F.coalesce(F.min("location"), F.lit(DEFAULT_LOCATION)).alias("default_location"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import ntz, parse_date
-from ..functions.rounding import exact, exact_sum, mean_half_up
+from ..functions.rounding import exact, exact_sum, mean_half_up, ratio_half_up
 from ..functions.sqlref import mean2
 from ..operators import dimensions as dim
 from ..operators.filters import filter_date_range, in_range, report_window
@@ -187,7 +187,7 @@ def technician_period_report(spark: SparkSession, data_dir: str, end_date=DEFAUL
         rc = F.coalesce(F.col(f"{rtype}_rc"), F.lit(0))
         structs.append(F.struct(
             F.lit(rtype).alias("report_type"),
-            F.coalesce(F.when(rc > 0, F.round(F.col(f"{rtype}_s") / rc, 2).cast("double")), F.lit(0.0))
+            F.coalesce(ratio_half_up(f"{rtype}_s", rc), F.lit(0.0))
             .alias("avg_moisture"),
             F.coalesce(_two_dp(F.col(f"{rtype}_min")), F.lit(0.0)).alias("min_moisture"),
             F.coalesce(_two_dp(F.col(f"{rtype}_max")), F.lit(0.0)).alias("max_moisture"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..ml.bundle import bundle_key
 from ..session import state_path
-from ..sources.tables import readings
+from ..sources.tables import readings, stream_source
 from ..streaming import daily_stream, ingest_stream
 
 
@@ -17,8 +17,8 @@ def readings_ingest_stream(spark: SparkSession, data_dir: str, stream_name: str
     not applied again."""
     key = stream_name or bundle_key(data_dir.rstrip("/"), "ingest")
     root = state_path(spark, "streams", "ingest", key)
-    q = ingest_stream.start(spark, data_dir, f"{root}/store", f"{root}/checkpoint",
-                            readings(spark, data_dir), glob="upload_files.parquet")
+    folder, names = stream_source(spark, data_dir, "upload_files")
+    q = ingest_stream.start(spark, folder, f"{root}/store", f"{root}/checkpoint", readings(spark, data_dir), glob=names)
     q.awaitTermination()
     store = ingest_stream.current_store(spark, f"{root}/store")
     return store if store is not None else readings(spark, data_dir)
@@ -29,7 +29,8 @@ def daily_moisture_stream(spark: SparkSession, data_dir: str, stream_name: str |
     and return the published result."""
     key = stream_name or bundle_key(data_dir.rstrip("/"), "daily")
     root = state_path(spark, "streams", "daily_moisture", key)
-    q = daily_stream.start(spark, data_dir, f"{root}/out", f"{root}/checkpoint", glob="readings.parquet")
+    folder, names = stream_source(spark, data_dir, "readings")
+    q = daily_stream.start(spark, folder, f"{root}/out", f"{root}/checkpoint", glob=names)
     q.awaitTermination()
     out = daily_stream.current(spark, f"{root}/out")
     if out is None:

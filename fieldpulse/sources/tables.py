@@ -32,5 +32,14 @@ def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFr
     return df.select(*columns) if columns else df
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file name pattern) that a stream reads a stored table from:
+    the table's own folder of part files, or the data folder when the table is
+    a single file.  A missing table raises an error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(data_dir, name), "*.parquet") if status.isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return load(spark, data_dir, "readings", *columns)

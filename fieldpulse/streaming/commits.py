@@ -22,8 +22,10 @@ def _index(root: str) -> str:
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(SCHEMA).json(_index(root))
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:

@@ -13,6 +13,7 @@ COLUMNS = ["record_id", "sensor_id", "location", "soil_moisture_percent", "tempe
            "humidity_percent", "timestamp", "status", "battery_voltage", "irrigation_action"]
 NUMBERS = ["soil_moisture_percent", "temperature_celsius", "humidity_percent", "battery_voltage"]
 LIMITS = {"sensor_id": 50, "location": 100, "status": 50, "irrigation_action": 50}
+csv.field_size_limit(10 ** 8)
 INT_RE = re.compile(r"\s*[+-]?[0-9]+\s*")
 DEC_RE = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
 TS_RE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})")
