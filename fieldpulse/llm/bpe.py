@@ -27,7 +27,7 @@ from tokenizers.models import BPE
 from ..sources.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 200_000      # words and fragments whose codes a task keeps, at most
+REMEMBERED = 60_000       # words and fragments whose codes a task keeps, at most
 
 # Unicode white space, which separates words and is dropped.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -128,9 +128,14 @@ def encode(text: Column, spark: SparkSession, vocabulary: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = word_codes(shared.value)
         for batch in batches:
-            found = [codes.encode(t.as_py() or "") for t in batch]
-            ends = np.cumsum([0, *(len(c) // 4 for c in found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            data, ends = bytearray(), [0]
+            for text in batch:
+                data += codes.encode(text.as_py() or "")
+                ends.append(len(data) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(
+                pa.int32(), ends[-1], [None, pa.py_buffer(data)]))
+            del data
+            pa.default_memory_pool().release_unused()  # the process may serve other tasks next
 
     return ids(text)
 
@@ -148,6 +153,7 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
         for batch in batches:
             flat, ends = batch.values.to_numpy(), batch.offsets.to_numpy().tolist()
             yield pa.array([" ".join(map(token, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string())
+            pa.default_memory_pool().release_unused()
 
     return text(ids)
 
