@@ -35,16 +35,17 @@ def fit_dictionaries(df: DataFrame, text: str = "text", lang: str = "lang", orde
     """Dictionary content for each value of ``lang``.
 
     Takes up to SAMPLE_TEXTS labelled texts per language, chosen by a hash of
-    ``order``; each task keeps that many per language before the shuffle.
+    ``order``; rows that share its value and their start count once.
     Rows with a null text or language aren't used; without any, the result is
     empty.  A dictionary holds at most SAMPLE_TEXTS * SAMPLE_CHARS characters.
     """
-    first = Window.partitionBy("lang").orderBy("key", "text")
-    rows = (df.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-            .select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"),
-                    F.xxhash64(order).alias("key"))
-            .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
-            .select("lang", "n", "text").collect())
+    rows = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(order).alias("key"))
+    # Hashes first, so that tasks pass on no more texts than the sample holds.
+    first = Window.partitionBy("lang").orderBy("key")
+    last = (rows.select("lang", "key").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
+            .groupBy("lang").agg(F.max("key").alias("last")))
+    rows = rows.join(last, "lang").where("key <= last").select("lang", "key", "text").distinct().collect()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows):
         texts.setdefault(row.lang, []).append(_letters_only(row.text))

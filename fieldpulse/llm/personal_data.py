@@ -205,7 +205,10 @@ def without_prefix(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
 def fit(df: DataFrame, text: str = "text", order: str = "doc_id") -> SpanField:
     """A field that has learned from a sample of the texts that hold digits or an "@"."""
     rows = (df.where(F.col(text).rlike("[0-9@]") & (F.char_length(text) <= SAMPLE_CHARS))
-            .select(F.col(text).alias("t"), F.xxhash64(order, text).alias("h")).orderBy("h").limit(SAMPLE_TEXTS).collect())
+            .select(F.col(text).alias("t"), F.xxhash64(order, text).alias("h")))
+    # Hashes first, so that tasks send no more texts than the sample holds.
+    last = rows.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
+    rows = rows.where(F.col("h") <= F.lit(last)).distinct().sort("h").collect()
     examples = [(r.t, pattern_spans(r.t)) for r in rows]
     field = SpanField()
     field.learn(examples + [without_prefix(*e) for e in examples if any(s[1] == 3 for s in e[1])])
