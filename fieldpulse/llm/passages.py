@@ -15,6 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ LEAST = 50                    # words in a repeated passage, at least
 GRAM = 26                     # words that neighbours must share at once
 WINDOW = LEAST - GRAM + 1     # starts of which one is kept
 REACH = LEAST - GRAM          # words looked at on either side
-EDGE = 2000                   # rows of a task's first and last group that are looked at again with other tasks'
+EDGE = 2000                   # rows on each side of a bound between tasks that are compared once more
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,7 +113,8 @@ def matches_of_runs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> It
     """Repeated stretches (doc_id, start, end) among suffixes sorted by their first words.
 
     With ``edges``, the first and last group of equal first words, which may go
-    on in another task, come out once more as suffixes.
+    on in the task before or after, come out once more as suffixes; ``seam`` is
+    twice the task's number for the first group and one more for the last.
     """
     def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
         sides = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REACH) for c in ("right", "left")]
@@ -124,13 +126,14 @@ def matches_of_runs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> It
         none = pa.nulls(int(hit.sum()), pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.array(docs[hit]), pa.array((at - to_left)[hit].astype(np.int64)),
-             pa.array((at + GRAM + to_right)[hit].astype(np.int64)), pa.nulls(len(none), pa.int64()), none, none],
-            ["doc_id", "start", "end", "gram", "right", "left"])
+             pa.array((at + GRAM + to_right)[hit].astype(np.int64)), pa.nulls(len(none), pa.int64()), none, none,
+             pa.nulls(len(none), pa.int32())], ["doc_id", "start", "end", "gram", "right", "left", "seam"])
 
-    def again(grams: np.ndarray, docs: np.ndarray, at: np.ndarray, right: np.ndarray, left: np.ndarray) -> pa.RecordBatch:
+    def again(last: bool, grams: np.ndarray, docs: np.ndarray, at: np.ndarray, right: np.ndarray, left: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(docs), pa.array(at.astype(np.int64)), pa.nulls(len(docs), pa.int64()), pa.array(grams), _binary(right),
-             _binary(left)], ["doc_id", "start", "end", "gram", "right", "left"])
+             _binary(left), pa.array(np.full(len(docs), 2 * TaskContext.get().partitionId() + last, np.int32))],
+            ["doc_id", "start", "end", "gram", "right", "left", "seam"])
 
     held: list[np.ndarray] = []
     first = True
@@ -143,10 +146,10 @@ def matches_of_runs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> It
         starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
         sizes = np.diff(np.r_[starts, len(grams)])
         if edges and first:
-            yield again(*[c[:min(sizes[0], EDGE)] for c in held])
+            yield again(False, *[c[:min(sizes[0], EDGE)] for c in held])
             first = False
-        if edges and batch is None and len(starts) > 1:
-            yield again(*[c[starts[-1]:][-EDGE:] for c in held])
+        if edges and batch is None:
+            yield again(True, *[c[starts[-1]:][-EDGE:] for c in held])
         # Keep the last group for the next rows, unless it fills all that is held.
         whole = batch is None or len(starts) == 1
         several = np.repeat(sizes > 1, sizes) & (whole | (np.arange(len(grams)) < starts[-1]))
@@ -168,11 +171,17 @@ def repeated_passages(df: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     rows = df.select(doc_id.cast("long").alias("doc_id"), text.alias("text")).where("doc_id is not null")
     suffixes = rows.mapInArrow(sample_texts, "gram long, doc_id long, at int, right binary, left binary")
     order = ["gram", "right", "left", "doc_id"]
-    shape = "doc_id long, start long, end long, gram long, right binary, left binary"
+    shape = "doc_id long, start long, end long, gram long, right binary, left binary, seam int"
     found = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(matches_of_runs, shape).checkpoint())
-    edges = found.where("end is null").select("gram", "doc_id", F.col("start").cast("int").alias("at"), "right", "left")
-    more = edges.repartition("gram").sortWithinPartitions(*order).mapInArrow(
+    edges = found.where("end is null").select(
+        "gram", "doc_id", F.col("start").cast("int").alias("at"), "right", "left", "seam")
+    # The last group of a task meets the first of the next one that has rows.
+    tasks = edges.select((F.col("seam") / 2).cast("int").alias("task")).distinct().select(
+        "task", F.row_number().over(Window.orderBy("task")).alias("n"))  # one row per task
+    more = edges.join(tasks, (F.col("seam") / 2).cast("int") == F.col("task")).withColumn(
+        "bound", F.col("n") + F.col("seam") % 2).repartition("bound").sortWithinPartitions("bound", *order).select(
+        *order, "at").mapInArrow(
         lambda batches: matches_of_runs(batches, edges=False), shape)
     spans = found.where("end is not null").union(more).select("doc_id", "start", "end").distinct()
 
