@@ -39,7 +39,9 @@ def signatures(text: Column) -> Column:
     # At each mark the next two content words; what lies between marks gives " ".
     chains = F.regexp_replace(marked, r"\|(?=[| ]*+([^| ]++)[| ]++([^| ]++))|[^|]++|\|", "$1 $2\n")
     found = F.array_except(F.array_distinct(F.split(chains, "\n")), F.array(F.lit(" "), F.lit("")))
-    found = F.when(F.size(found) > 0, found).otherwise(F.array(F.coalesce(text, F.lit(""))))
+    # Inside a lambda the chains are worked out once, however often they are named.
+    whole = F.array(F.coalesce(text, F.lit("")))
+    found = F.get(F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, f).otherwise(whole)), 0)
     return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(s))))
 
 
