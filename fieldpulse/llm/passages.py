@@ -15,7 +15,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ LEAST = 50                    # words in a repeated passage, at least
 GRAM = 26                     # words that neighbours must share at once
 WINDOW = LEAST - GRAM + 1     # starts of which one is kept
 REACH = LEAST - GRAM          # words looked at on either side
-EDGE = 2000                   # rows on each side of a bound between tasks that are compared once more
+HELD_ROWS = 50_000            # suffixes that a task compares at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,82 +79,91 @@ def _suffixes(grams: np.ndarray, docs: np.ndarray, at: np.ndarray, right: np.nda
         ["gram", "doc_id", "at", "right", "left"])
 
 
-def extended(grams: np.ndarray, docs: np.ndarray, right: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far each suffix's matches of LEAST words reach to the left and right of its first GRAM words.
+def windows_of_words(grams: np.ndarray, docs: np.ndarray, right: np.ndarray, left: np.ndarray) -> Iterator[tuple]:
+    """The suffixes' stretches of LEAST words around their first GRAM, by how many words lie to the left.
 
-    For every number of words to the left, the suffixes are sorted with these
-    words in front; neighbours of different documents that agree in LEAST
-    words match.  -1 where nothing matches.
+    Gives (words to the left, rows sorted by stretch and document, hash of each
+    row's stretch, first row of each group of equal stretches, size of each
+    group).  Stretches that a text's start or end cuts short are left out.
     """
-    def prefixes(side: np.ndarray) -> list[np.ndarray]:
-        out, valid = [np.zeros(len(side), np.uint64)], np.ones(len(side), bool)
+    def prefixes(side: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        out = [np.zeros(len(side), np.uint64)]
         for i in range(REACH):
-            valid &= side[:, i] > 0
-            # Beyond the end of a text a suffix equals no other.
-            out.append(np.where(valid, _mix(out[-1] + _STEP * side[:, i]), _mix(np.arange(len(side), dtype=np.uint64) + _STEP)))
-        return out
+            out.append(_mix(out[-1] + _STEP * side[:, i]))
+        return out, np.cumprod(side > 0, axis=1).sum(1)
 
-    to_left, to_right = np.full(len(grams), -1), np.full(len(grams), -1)
-    rights, lefts = prefixes(right), prefixes(left)
+    (rights, right_words), (lefts, left_words) = prefixes(right), prefixes(left)
     for n in range(REACH + 1):
-        key = _mix(grams.view(np.uint64) + _mix(lefts[n]) * _STEP + _mix(rights[REACH - n] ^ _STEP))
-        order = np.lexsort((docs, key))
-        start = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
-        sizes = np.diff(np.r_[start, len(order)])
-        several = docs[order][start] != docs[order][start + sizes - 1]
-        hit = order[np.repeat(several, sizes)]
-        to_left[hit] = n
-        to_right[hit] = np.maximum(to_right[hit], REACH - n)
-    return to_left, to_right
-
-
-def matches_of_runs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches (doc_id, start, end) among suffixes sorted by their first words.
-
-    With ``edges``, the first and last group of equal first words, which may go
-    on in the task before or after, come out once more as suffixes; ``seam`` is
-    twice the task's number for the first group and one more for the last.
+        rows = np.flatnonzero((left_words >= n) & (right_words >= REACH - n))
+        if not len(rows):
+            continue
+        key = _mix(grams[rows].view(np.uint64) + _mix(lefts[n][rows]) * _STEP + _mix(rights[REACH - n][rows] ^ _STEP))
+        order = np.lexsort((docs[rows], key))
+        key = key[order]
+        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        yield n, rows[order], key, start, np.diff(np.r_[start, len(key)])
+
+
+def compared(part: list[np.ndarray], cut: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches (doc_id, start, end) among suffixes, and stretches to compare elsewhere.
+
+    Suffixes marked in ``cut`` belong to a group of equal first words of which
+    other rows lie elsewhere.  Their stretches come out with ``gram`` and
+    ``key``; of those that documents here share, the first and the last
+    document are enough.
+    """
+    grams, docs, at, right, left = part
+    to_left, to_right = np.full(len(grams), -1), np.full(len(grams), -1)
+    for n, rows, key, start, sizes in windows_of_words(grams, docs, right, left):
+        several = docs[rows[start]] != docs[rows[start + sizes - 1]]
+        shared = np.repeat(several, sizes)
+        to_left[rows[shared]] = n
+        to_right[rows[shared]] = np.maximum(to_right[rows[shared]], REACH - n)
+        sent = ~shared
+        sent[start] = sent[start + sizes - 1] = True
+        sent &= cut[rows]
+        if sent.any():
+            yield _stretches(docs[rows[sent]], at[rows[sent]] - n, at[rows[sent]] - n + LEAST, grams[rows[sent]], key[sent])
+    hit = to_left >= 0
+    yield _stretches(docs[hit], (at - to_left)[hit], (at + GRAM + to_right)[hit])
+
+
+def _stretches(docs: np.ndarray, start: np.ndarray, end: np.ndarray, *keys: np.ndarray) -> pa.RecordBatch:
+    keys = [pa.array(k.view(np.int64)) for k in keys] or [pa.nulls(len(docs), pa.int64())] * 2
+    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(start.astype(np.int64)), pa.array(end.astype(np.int64)), *keys],
+                                      ["doc_id", "start", "end", "gram", "key"])
+
+
+def matches_of_runs(batches: Iterator[pa.RecordBatch], held_rows: int) -> Iterator[pa.RecordBatch]:
+    """Compares suffixes that are sorted by their first words, about ``held_rows`` at a time.
+
+    The task's first and last group of equal first words may go on in another
+    task, and a group of more than ``held_rows`` doesn't fit at once: these are cut.
     """
     def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
         sides = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REACH) for c in ("right", "left")]
         return [batch["gram"].to_numpy(), batch["doc_id"].to_numpy(), batch["at"].to_numpy(), *sides]
 
-    def matched(grams: np.ndarray, docs: np.ndarray, at: np.ndarray, right: np.ndarray, left: np.ndarray) -> pa.RecordBatch:
-        to_left, to_right = extended(grams, docs, right, left)
-        hit = to_left >= 0
-        none = pa.nulls(int(hit.sum()), pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs[hit]), pa.array((at - to_left)[hit].astype(np.int64)),
-             pa.array((at + GRAM + to_right)[hit].astype(np.int64)), pa.nulls(len(none), pa.int64()), none, none,
-             pa.nulls(len(none), pa.int32())], ["doc_id", "start", "end", "gram", "right", "left", "seam"])
-
-    def again(last: bool, grams: np.ndarray, docs: np.ndarray, at: np.ndarray, right: np.ndarray, left: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(at.astype(np.int64)), pa.nulls(len(docs), pa.int64()), pa.array(grams), _binary(right),
-             _binary(left), pa.array(np.full(len(docs), 2 * TaskContext.get().partitionId() + last, np.int32))],
-            ["doc_id", "start", "end", "gram", "right", "left", "seam"])
-
     held: list[np.ndarray] = []
-    first = True
+    goes_on = True  # the first group held may have rows before it
     for batch in chain(batches, [None]):
         if batch is not None and len(batch):
             held = [np.concatenate(c) for c in zip(held, columns(batch))] if held else columns(batch)
-        if not held or batch is not None and len(held[0]) < 50_000:
+        if not held or batch is not None and len(held[0]) < held_rows:
             continue
         grams = held[0]
         starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
         sizes = np.diff(np.r_[starts, len(grams)])
-        if edges and first:
-            yield again(False, *[c[:min(sizes[0], EDGE)] for c in held])
-            first = False
-        if edges and batch is None:
-            yield again(True, *[c[starts[-1]:][-EDGE:] for c in held])
-        # Keep the last group for the next rows, unless it fills all that is held.
-        whole = batch is None or len(starts) == 1
-        several = np.repeat(sizes > 1, sizes) & (whole | (np.arange(len(grams)) < starts[-1]))
-        if several.any():
-            yield matched(*[c[several] for c in held])
-        held = [] if whole else [c[starts[-1]:] for c in held]
+        everything = batch is None or len(starts) == 1
+        cut = np.zeros(len(grams), bool)
+        cut[:sizes[0]] = goes_on
+        cut[starts[-1]:] |= everything
+        # Otherwise the last group waits for the next rows.
+        taken = (np.repeat(sizes > 1, sizes) | cut) & (everything | (np.arange(len(grams)) < starts[-1]))
+        if taken.any():
+            yield from compared([c[taken] for c in held], cut[taken])
+        goes_on = everything
+        held = [] if everything else [c[starts[-1]:] for c in held]
 
 
 def repeated_passages(df: DataFrame, doc_id: Column, text: Column) -> DataFrame:
@@ -163,27 +171,23 @@ def repeated_passages(df: DataFrame, doc_id: Column, text: Column) -> DataFrame:
 
     Positions count words from 0, ``end`` exclusive; passages of a document
     that touch are one.  Texts that are null or shorter have none; rows without
-    an id are left out, and rows that share an id are one document.  Groups of
-    suffixes of any size are spread over tasks by what follows their first
-    words; a group that lies in several tasks is compared within each, and its
-    ends across them.
+    an id are left out, and rows that share an id are one document.  Suffixes
+    with equal first words are spread over tasks by the words around them.
+    Where a group lies in several tasks, each compares its own part, and the
+    stretches of LEAST words are then matched between the parts by their hashes.
     """
     rows = df.select(doc_id.cast("long").alias("doc_id"), text.alias("text")).where("doc_id is not null")
     suffixes = rows.mapInArrow(sample_texts, "gram long, doc_id long, at int, right binary, left binary")
     order = ["gram", "right", "left", "doc_id"]
-    shape = "doc_id long, start long, end long, gram long, right binary, left binary, seam int"
+    held_rows = HELD_ROWS
     found = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(matches_of_runs, shape).checkpoint())
-    edges = found.where("end is null").select(
-        "gram", "doc_id", F.col("start").cast("int").alias("at"), "right", "left", "seam")
-    # The last group of a task meets the first of the next one that has rows.
-    tasks = edges.select((F.col("seam") / 2).cast("int").alias("task")).distinct().select(
-        "task", F.row_number().over(Window.orderBy("task")).alias("n"))  # one row per task
-    more = edges.join(tasks, (F.col("seam") / 2).cast("int") == F.col("task")).withColumn(
-        "bound", F.col("n") + F.col("seam") % 2).repartition("bound").sortWithinPartitions("bound", *order).select(
-        *order, "at").mapInArrow(
-        lambda batches: matches_of_runs(batches, edges=False), shape)
-    spans = found.where("end is not null").union(more).select("doc_id", "start", "end").distinct()
+             .mapInArrow(lambda batches: matches_of_runs(batches, held_rows),
+                         "doc_id long, start long, end long, gram long, key long").checkpoint())
+    same = Window.partitionBy("gram", "key")
+    between = (found.where("key is not null")
+               .withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same)).where("several"))
+    columns = ["doc_id", "start", "end"]
+    spans = found.where("key is null").select(columns).union(between.select(columns)).distinct()
 
     before = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
