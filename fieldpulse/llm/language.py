@@ -18,6 +18,7 @@ from ..sources.tables import load
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 200        # labelled texts per language that a dictionary is made of, at most
+SAMPLE_PARTS = 32         # parts of a language that are ranked by themselves first
 SAMPLE_CHARS = 2000       # characters that each of them gives, at most
 BLOCK = 1024              # bytes compressed at a time, so that the dictionary matters to the end of a text
 LEVEL = 5
@@ -42,10 +43,13 @@ def fit_dictionaries(df: DataFrame, text: str = "text", lang: str = "lang", orde
     rows = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(order).alias("key"))
     # Hashes first, so that tasks pass on no more texts than the sample holds.
-    first = Window.partitionBy("lang").orderBy("key")
-    last = (rows.select("lang", "key").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
-            .groupBy("lang").agg(F.max("key").alias("last")))
-    rows = rows.join(last, "lang").where("key <= last").select("lang", "key", "text").distinct().collect()
+    # The smallest of a language are among the smallest of its parts, which many tasks can rank.
+    last = rows.select("lang", "key", (F.spark_partition_id() % SAMPLE_PARTS).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        last = last.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).where(F.col("n") <= SAMPLE_TEXTS)
+    last = last.groupBy("lang").agg(F.max("key").alias("last"))
+    # One row per language, as the dictionaries have: texts stay where they are.
+    rows = rows.join(F.broadcast(last), "lang").where("key <= last").select("lang", "key", "text").distinct().collect()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows):
         texts.setdefault(row.lang, []).append(_letters_only(row.text))
