@@ -22,11 +22,16 @@ def _megabytes(text: str) -> float:
     return float(text) / (1024 * 1024)
 
 
+def _driver_heap(spark: SparkSession) -> float:
+    # The heap itself: a setting made after the JVM started doesn't change it.
+    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
+
+
 def _heap_and_slots(spark: SparkSession) -> tuple[float, int]:
     sc = spark.sparkContext
     conf = sc.getConf()
     if sc.master.startswith("local"):
-        return _megabytes(conf.get("spark.driver.memory", "1g")), sc.defaultParallelism
+        return _driver_heap(spark), sc.defaultParallelism
     heap = _megabytes(conf.get("spark.executor.memory", "1g"))
     slots = int(conf.get("spark.executor.cores", "1")) // int(conf.get("spark.task.cpus", "1")) or 1
     return heap, slots
@@ -41,5 +46,4 @@ def concurrent_fits(spark: SparkSession, wanted: int) -> int:
     """How many tree ensembles to fit at once.  Fitted trees are collected on
     the driver, so concurrency is bounded by the driver heap: one fit per
     1.5 GB."""
-    heap = _megabytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
-    return max(1, min(wanted, int(heap // 1536)))
+    return max(1, min(wanted, int(_driver_heap(spark) // 1536)))

@@ -163,3 +163,36 @@ SELECT location, count(*) AS record_count, count(DISTINCT sensor_id) AS sensor_c
 FROM readings GROUP BY location
 """
 
+
+
+def sensor_battery_report(spark: SparkSession, data_dir: str, low_voltage: float = 3.3) -> DataFrame:
+    """Battery state of every sensor: latest voltage, least-squares trend in
+    volts per day and a low-battery flag.  Voltages that aren't finite numbers
+    don't count; a sensor without any keeps its row."""
+    v, at = F.col("battery_voltage"), F.col("timestamp")
+    finite = F.abs(v) < float("inf")
+    days = F.timestamp_diff("MICROSECOND", F.lit("2024-01-01").cast("timestamp_ntz"), at) / 86.4e9
+    per_sensor = readings(spark, data_dir, "sensor_id", "record_id", "timestamp", "battery_voltage").groupBy(
+        "sensor_id").agg(
+        F.count(F.when(finite, 1)).alias("reading_count"),
+        F.max(F.when(finite, F.struct("timestamp", "record_id", "battery_voltage"))).alias("latest"),
+        F.min(F.when(finite, at)).alias("first_at"),
+        F.regr_slope(F.when(finite, v), F.when(finite, days)).alias("slope"))
+    return per_sensor.select(
+        "sensor_id", "reading_count", F.col("latest.battery_voltage").alias("latest_voltage"),
+        F.col("latest.timestamp").alias("latest_at"),
+        F.when(F.col("first_at") < F.col("latest.timestamp"), F.round("slope", 6)).alias("volts_per_day"),
+        (F.col("latest.battery_voltage") < low_voltage).alias("low_battery"))
+
+
+SENSOR_BATTERY_REPORT_SQL = """
+WITH f AS (SELECT * FROM readings WHERE isfinite(battery_voltage)),
+g AS (
+  SELECT sensor_id, count(*) AS n, arg_max(battery_voltage, (timestamp, record_id)) AS v, max(timestamp) AS latest_at,
+         CASE WHEN min(timestamp) < max(timestamp) THEN round(regr_slope(
+           battery_voltage, (epoch_us(timestamp) - epoch_us(TIMESTAMP '2024-01-01')) / 86.4e9), 6) END AS volts_per_day
+  FROM f GROUP BY 1)
+SELECT s.sensor_id, coalesce(n, 0) AS reading_count, v AS latest_voltage, latest_at, volts_per_day,
+       v < 3.3 AS low_battery
+FROM (SELECT DISTINCT sensor_id FROM readings) s LEFT JOIN g USING (sensor_id)
+"""

@@ -146,3 +146,28 @@ SELECT row_number() OVER (ORDER BY timestamp DESC, id DESC) AS position, id, loc
        predicted_category, predicted_moisture_value, confidence, created_at
 FROM forecasts
 """
+
+
+def forecast_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored forecast run (the steps of a location created together):
+    its steps, time span, horizon in hours and category mix."""
+    steps = load(spark, data_dir, "forecasts", "location", "created_at", "timestamp", "predicted_category")
+    mix = steps.groupBy("location", "created_at", "predicted_category").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    entry = F.when(F.col("predicted_category").isNotNull(), F.struct("predicted_category", "n"))
+    runs = mix.groupBy("location", "created_at").agg(
+        F.sum("n").alias("step_count"), F.min("first").alias("first_step"), F.max("last").alias("last_step"),
+        F.map_from_entries(F.collect_list(entry)).alias("category_counts"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("last_step")) / 3.6e9
+    return runs.select("location", "created_at", "step_count", "first_step", "last_step",
+                       hours.alias("horizon_hours"), "category_counts")
+
+
+FORECAST_RUN_SUMMARY_SQL = """
+SELECT location, created_at, CAST(sum(n) AS BIGINT) AS step_count, min(first) AS first_step, max(last) AS last_step,
+       (epoch_us(max(last)) - epoch_us(created_at)) / 3.6e9 AS horizon_hours,
+       map_from_entries(list((predicted_category, n)) FILTER (predicted_category IS NOT NULL)) AS category_counts
+FROM (SELECT location, created_at, predicted_category, count(*) AS n, min(timestamp) AS first, max(timestamp) AS last
+      FROM forecasts GROUP BY 1, 2, 3)
+GROUP BY location, created_at
+"""

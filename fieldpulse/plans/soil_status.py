@@ -250,9 +250,21 @@ def status_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soil_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per rule status among training rows, and their share."""
-    frame = status_training_frame(spark, data_dir)
-    counts = frame.groupBy("soil_status").agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows per rule status among training rows, and their share.
+
+    Training drops the first readings of each sensor, which lack a third lag,
+    and rows with a ratio of 0 to 0.  So all rows are counted, and the few
+    first ones of each sensor are taken off again; no series is sorted whole.
+    """
+    rows = readings(spark, data_dir, "record_id", "sensor_id", "timestamp", M, T, H)
+    undefined = ((F.col(M) == 0) & ((F.col(T) == -1) | (F.col(H) == -1))
+                 | (F.col(T) == 0) & ((F.col(M) == -1) | (F.col(H) == -1)))
+    series = Window.partitionBy("sensor_id").orderBy("timestamp", "record_id")
+    first = rows.withColumn("n", F.row_number().over(series)).where("n <= 3")
+    status = rules.soil_status(M, T, H).alias("soil_status")
+    counts = (rows.where(~undefined).select(status, F.lit(1).alias("n"))
+              .union(first.where(~undefined).select(status, F.lit(-1)))
+              .groupBy("soil_status").agg(F.sum("n").alias("row_count")).where("row_count > 0"))
     # At most six status rows meet in the share window.
     return counts.select("soil_status", "row_count",
                          (F.col("row_count") / F.sum("row_count").over(Window.partitionBy())).alias("share"))

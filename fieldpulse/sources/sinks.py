@@ -3,12 +3,15 @@
 A job never rewrites a table it reads.  It writes the new version to a fresh
 folder under the table's root and registers it in the root's append-only
 commit index (see ``streaming.commits``); readers take the latest
-registered version.
+registered version.  Logs only grow, so their new rows are appended in the
+same way without writing the old ones again.  Every data folder has its own
+roots.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 import uuid
 
@@ -19,20 +22,35 @@ from ..session import state_path
 from ..streaming import commits
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    return state_path(spark, "tables", name)
+def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where jobs over ``data_dir`` keep their versions of a table."""
+    return state_path(spark, "tables", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write df as a new version under root and register it; return its path."""
+def publish(df: DataFrame, root: str, rejects: DataFrame | None = None) -> str:
+    """Write df as a new version under root and register it; return its path.
+    Rejected rows are written beside it first, so no version lacks them."""
     spark = df.sparkSession
     version = time.time_ns() // 1000
     path = f"{root.rstrip('/')}/v-{version}-{uuid.uuid4().hex[:8]}"
+    if rejects is not None:
+        rejects.write.parquet(f"{path}-rejects")
     df.write.parquet(path)
     commits.commit(spark, root, version, path)
     return path
 
 
+def append(df: DataFrame, root: str) -> str:
+    """Add the rows of df to the log under root; return their path."""
+    return publish(df, f"{root.rstrip('/')}/appended")
+
+
+def appended(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows appended to the log under root."""
+    runs = commits.committed(spark, f"{root.rstrip('/')}/appended")
+    return None if runs is None else spark.read.parquet(*[r.path for r in runs.select("path").collect()])
+
+
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
     last = commits.latest(spark, root)
     return None if last is None else spark.read.parquet(last[1])

@@ -9,6 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import sinks
+
+#: Session setting: "true" makes every job read tables as earlier jobs left them.
+READ_CURRENT = "spark.fieldpulse.readCurrentTables"
+
 READINGS_COLUMNS = (
     "record_id", "sensor_id", "location", "soil_moisture_percent",
     "temperature_celsius", "humidity_percent", "timestamp", "status",
@@ -28,10 +33,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one stored table, optionally projected to ``columns``."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    if spark.conf.get(READ_CURRENT, "false") == "true":
+        df = current(spark, data_dir, name)
+    else:
+        df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 
+def current(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> DataFrame:
+    """A table as jobs left it: the version published last, or else the stored
+    table, and the rows appended to it."""
+    root = root or sinks.table_root(spark, data_dir, name)
+    df = sinks.latest(spark, root)
+    if df is None:
+        df = spark.read.parquet(table_path(data_dir, name))
+    more = sinks.appended(spark, root)
+    return df if more is None else df.unionByName(more)
+
+
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """(folder, file name pattern) that a stream reads a stored table from:
     the table's own folder of part files, or the data folder when the table is

@@ -30,6 +30,10 @@ def test_latest_reading_per_sensor(spark, sf_check):
                 duck(sf_check, d.LATEST_READING_PER_SENSOR_SQL))
 
 
+def test_sensor_battery_report(spark, sf_check):
+    assert_same(d.sensor_battery_report(spark, sf_check), duck(sf_check, d.SENSOR_BATTERY_REPORT_SQL))
+
+
 def test_location_summary(spark, sf_check):
     assert_same(d.location_summary(spark, sf_check), duck(sf_check, d.LOCATION_SUMMARY_SQL))
 

@@ -16,6 +16,7 @@ from .compare import assert_same, duck
     (fe.forecast_classification_metrics, fe.FORECAST_CLASSIFICATION_METRICS_SQL),
     (fe.forecast_regression_metrics, fe.FORECAST_REGRESSION_METRICS_SQL),
     (fe.forecast_history, fe.FORECAST_HISTORY_SQL),
+    (fe.forecast_run_summary, fe.FORECAST_RUN_SUMMARY_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, fn, sql, scale):

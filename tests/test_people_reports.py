@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from fieldpulse.plans import people as p
 from fieldpulse.plans import reports as r
+from fieldpulse.sources import sinks
+from fieldpulse.sources.tables import READ_CURRENT
 
 from .compare import assert_same, duck
 
@@ -114,6 +116,31 @@ def test_published_tables(spark, sf_check, tmp_path):
     assert after.count() == spark.read.parquet(f"{sf_check}/assignments.parquet").count() - removed
 
 
+def test_changes_build_on_each_other(spark, sf_check, tmp_path):
+    root = str(tmp_path / "assignments")
+    added = p.assign_technicians(spark, sf_check, publish_to=root).where("outcome = 'assigned'").count()
+    removed = p.unassign_technicians(spark, sf_check, publish_to=root).where("outcome = 'unassigned'").count()
+    stored = spark.read.parquet(f"{sf_check}/assignments.parquet").count()
+    assert added
+    assert sinks.latest(spark, root).count() == stored + added - removed
+    for job, name in ((p.load_users, "users"), (p.load_farms, "farms")):
+        job(spark, sf_check, publish_to=str(tmp_path / name))
+        once = sinks.latest(spark, str(tmp_path / name)).count()
+        job(spark, sf_check, publish_to=str(tmp_path / name))
+        assert sinks.latest(spark, str(tmp_path / name)).count() == once
+
+
+def test_jobs_can_read_what_earlier_jobs_stored(spark, sf_check):
+    p.assign_technicians(spark, sf_check)
+    before = p.technician_roster(spark, sf_check).agg({"location_count": "sum"}).first()[0]
+    spark.conf.set(READ_CURRENT, "true")
+    try:
+        after = p.technician_roster(spark, sf_check).agg({"location_count": "sum"}).first()[0]
+    finally:
+        spark.conf.unset(READ_CURRENT)
+    assert after > before
+
+
 def test_report_export_sections(spark, sf_check, tmp_path):
     r.period_report_summary(spark, sf_check, export_to=str(tmp_path))
     import os
