@@ -96,7 +96,8 @@ def identify(text: Column, spark: SparkSession, dictionaries: dict[str, bytes])
                  pa.array([f[0] == UNKNOWN or f[2] < MIN_MARGIN for f in found], pa.bool_())],
                 ["lang", "score", "rejected"])
 
-    return predict(text)
+    # Spark would predict again for each use of the result, such as a filter on it.
+    return predict.asNondeterministic()(text)
 
 
 def identified_documents(docs: DataFrame) -> DataFrame:
