@@ -142,12 +142,14 @@ def crowd_links(crowd: DataFrame) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, text: Column, *ids: str) -> DataFrame:
-    """(*ids, fingerprint, component_id) for every row of ``df``.
+    """(*ids, fingerprint, component_id, component) for every row of ``df``.
 
     Rows are linked when their fingerprints differ in at most MAX_BITS bits.
     ``component_id`` is the smallest first id that can be reached over links;
     rows whose first id is null take part and only get null when no row they
-    reach has one.  Null and empty texts have fingerprint 0.
+    reach has one.  ``component`` is the smallest fingerprint of the component
+    and tells components apart whose rows share ids or have none.  Null and
+    empty texts have fingerprint 0.
     """
     checkpoint_root(df.sparkSession)
     prints = df.select(*ids, fingerprint(text).alias("fingerprint")).checkpoint()
@@ -164,10 +166,11 @@ def near_duplicates(df: DataFrame, text: Column, *ids: str) -> DataFrame:
 
     members = components(pairs).join(classes, F.col("node") == F.col("fingerprint"))
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    joined = members.join(least, "component").select("fingerprint", "component_id")
+    joined = members.join(least, "component").select("fingerprint", "component_id", "component")
     answer = classes.join(joined, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(answer, "fingerprint").select(*ids, "fingerprint", "component_id")
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("component"))
+    return prints.join(answer, "fingerprint").select(*ids, "fingerprint", "component_id", "component")
 
 
 def deduplicated_documents(docs: DataFrame) -> DataFrame:
@@ -178,7 +181,7 @@ def deduplicated_documents(docs: DataFrame) -> DataFrame:
     """
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
     groups = near_duplicates(marked, F.col("text"), "doc_id", "_text")
-    kept = groups.groupBy(F.coalesce("component_id", "fingerprint").alias("component"), F.isnull("component_id")).agg(
+    kept = groups.groupBy("component").agg(
         F.min(F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("_id"), "_text")).alias("first"))
     kept = kept.select("first._id", F.col("first._text").alias("_hash"))
     return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),

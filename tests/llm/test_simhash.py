@@ -88,6 +88,16 @@ def test_odd_rows(spark):
     assert kept.columns == df.columns and deduplicated_documents(df.limit(0)).count() == 0
 
 
+def test_groups_that_share_ids_or_have_none(spark):
+    words = [f"w{i}" for i in range(400)]
+    text = " ".join(words)
+    near = next(t for i in range(400) if 0 < (simhash(t := " ".join([*words[:i], "other", *words[i + 1:]])) ^ simhash(text)).bit_count() <= 4)
+    rows = [(1, "a b c d e"), (1, "k l m n o"), (2, "k l m n o"), (None, text), (None, near)]
+    kept = [tuple(r) for r in deduplicated_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {r for r in kept if r[0]} == {(1, "a b c d e"), (1, "k l m n o")}
+    assert len(kept) == 3
+
+
 def test_long_chain_is_one_component(spark):
     n = 300
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001)], "a long, b long")
