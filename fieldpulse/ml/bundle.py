@@ -1,4 +1,4 @@
-"""Model bundles: fitted MLlib models plus the metadata needed to score
+"""Model bundles: fitted tree models plus the metadata needed to score
 (scaler statistics, label order, feature list, imputation means).
 
 Every save goes to a fresh folder and is registered by appending one row to
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..session import state_path
+from .trees import TreeModel
 
 
 def bundle_key(*parts: object) -> str:
@@ -31,12 +32,12 @@ def _root(spark: SparkSession, name: str, key: str) -> str:
 
 
 def save_bundle(spark: SparkSession, name: str, key: str, models: dict, meta: dict) -> str:
-    """Save ``models`` (name -> MLlib model) and ``meta`` as a new bundle and
+    """Save ``models`` (name -> fitted model) and ``meta`` as a new bundle and
     register it as the latest."""
     root = _root(spark, name, key)
     path = f"{root}/run-{uuid.uuid4().hex}"
     for part, model in models.items():
-        model.write().save(f"{path}/{part}")
+        model.save(f"{path}/{part}")
     doc = json.dumps({**meta, "parts": sorted(models)})
     spark.createDataFrame([(doc,)], "meta string").coalesce(1).write.text(f"{path}/meta")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
@@ -60,8 +61,8 @@ def latest_bundle(spark: SparkSession, name: str, key: str) -> tuple[str, dict]
     return row.path, meta
 
 
-def load_part(path: str, part: str, model_class):
-    return model_class.load(f"{path}/{part}")
+def load_part(spark: SparkSession, path: str, part: str) -> TreeModel:
+    return TreeModel.load(spark, f"{path}/{part}")
 
 
 # Loaded models by (application, bundle path).  A bundle folder never
