@@ -26,6 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -329,7 +330,7 @@ def _grow(rows: DataFrame, count: int, trees: list[int], source, g: Growth, feat
             .mapInArrow(job.finish, GROWN).toArrow()
         for t, n, _ in now:
             del waiting[t, n]
-        for r in found.filter(pa.compute.greater(found["below"], 0)).to_pylist():
+        for r in found.filter(pc.greater(found["below"], 0)).to_pylist():
             split[r["tree"]][r["node"]] = (r["feature"], r["cut"])
             waiting[r["tree"], 2 * r["node"]] = r["below"]
             waiting[r["tree"], 2 * r["node"] + 1] = r["above"]
