@@ -30,12 +30,13 @@ EVIDENCE = 2.0            # log-odds that a span needs beyond being more likely
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _EMAIL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Tried at the first digit of a run only: what fails there fails in all of the run.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")
 _DIGITS = re.compile(r"[0-9]+")
-_CORE = re.compile(r"[+(]*[^\W_](?:.*[^\W_])?", re.S)
+_LETTER = re.compile(r"[^\W_]")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -55,12 +56,17 @@ def pattern_spans(text: str) -> list[Span]:
             start -= 1
         while end < len(text) and text[end] in _EMAIL_CHARS:
             end += 1
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text, start, end)]
+        while start < end:
+            m = _EMAIL.match(text, start, end)
+            if m:
+                found.append((start, 0, m.end()))
+            # What fails at the start of a run fails up to its "@".
+            start = m.end() if m else text.find("@", start, end) + 1 or end
         done = end
         at = text.find("@", end)
     if _DIGITS.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split("."))):
                 found.append((m.start(), 1, m.end()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -94,6 +100,19 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         yield words
 
 
+def core(text: str, start: int, end: int) -> tuple[int, int]:
+    """The stretch from the first to the last letter or digit, with what opens it ("+", "(")."""
+    first = _LETTER.search(text, start, end)
+    if not first:
+        return end, start
+    at = first.start()
+    while at > start and text[at - 1] in "+(":
+        at -= 1
+    while not _LETTER.match(text[end - 1]):
+        end -= 1
+    return at, end
+
+
 def features(span: str, n_words: int) -> list[str]:
     """What a candidate span looks like as a whole."""
     groups = _DIGITS.findall(span)
@@ -123,9 +142,9 @@ class SpanField:
         out = []
         for i in range(len(words)):
             for j in range(i + 1, min(i + LONGEST, len(words)) + 1):
-                core = _CORE.search(text, words[i][0], words[j - 1][1])
-                if core and core.start() < words[i][1] and core.end() > words[j - 1][0]:
-                    out.append((i, j, core.start(), core.end(), features(core[0], j - i)))
+                start, end = core(text, words[i][0], words[j - 1][1])
+                if start < words[i][1] and end > words[j - 1][0]:
+                    out.append((i, j, start, end, features(text[start:end], j - i)))
         return out
 
     def score(self, kind: int, found: list[str]) -> float:
