@@ -22,6 +22,9 @@ from ..session import state_path
 from .trees import TreeModel
 
 
+INDEX = "saved_at string, path string"
+
+
 def bundle_key(*parts: object) -> str:
     """A short stable key for the training inputs (data folder, as_of...)."""
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
@@ -31,30 +34,46 @@ def _root(spark: SparkSession, name: str, key: str) -> str:
     return state_path(spark, "models", name, key)
 
 
-def save_bundle(spark: SparkSession, name: str, key: str, models: dict, meta: dict) -> str:
+def save_bundle(spark: SparkSession, name: str, key: str, models: dict, meta: dict, register: bool = True) -> str:
     """Save ``models`` (name -> fitted model) and ``meta`` as a new bundle and
-    register it as the latest."""
+    register it as the latest, unless ``switch_together`` is to do that."""
     root = _root(spark, name, key)
     path = f"{root}/run-{uuid.uuid4().hex}"
     for part, model in models.items():
         model.save(f"{path}/{part}")
     doc = json.dumps({**meta, "parts": sorted(models)})
     spark.createDataFrame([(doc,)], "meta string").coalesce(1).write.text(f"{path}/meta")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
-    spark.createDataFrame([(stamp, path)], "saved_at string, path string") \
-        .coalesce(1).write.mode("append").json(f"{root}/_index")
+    if register:
+        _register(spark, f"{root}/_index", path)
     return path
 
 
-def latest_bundle(spark: SparkSession, name: str, key: str) -> tuple[str, dict] | None:
-    """(path, meta) of the latest registered bundle, or None."""
+def _register(spark: SparkSession, index: str, *paths: str) -> None:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
+    spark.createDataFrame([(stamp, p) for p in paths], INDEX).coalesce(1).write.mode("append").json(index)
+
+
+def switch_together(spark: SparkSession, paths: list[str]) -> None:
+    """Make saved bundles of several models the latest ones, all at once."""
+    if paths:
+        _register(spark, state_path(spark, "models", "_joint"), *paths)
+
+
+def _last_saved(spark: SparkSession, index: str, root: str):
     try:
-        index = spark.read.schema("saved_at string, path string").json(f"{_root(spark, name, key)}/_index")
-        row = index.orderBy(F.col("saved_at").desc()).first()
+        rows = spark.read.schema(INDEX).json(index).where(F.col("path").startswith(f"{root}/"))
+        return rows.orderBy(F.col("saved_at").desc()).first()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def latest_bundle(spark: SparkSession, name: str, key: str) -> tuple[str, dict] | None:
+    """(path, meta) of the latest registered bundle, or None."""
+    root = _root(spark, name, key)
+    found = [_last_saved(spark, i, root) for i in (f"{root}/_index", state_path(spark, "models", "_joint"))]
+    row = max((f for f in found if f), default=None)
     if row is None:
         return None
     meta = json.loads(spark.read.text(f"{row.path}/meta").first()[0])

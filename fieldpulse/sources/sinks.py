@@ -27,19 +27,32 @@ def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return state_path(spark, "tables", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
 
 
-def publish(df: DataFrame, root: str, rejects: DataFrame | None = None) -> str:
-    """Write df as a new version under root and register it; return its path.
+def write_version(df: DataFrame, root: str, rejects: DataFrame | None = None) -> str:
+    """Write df as a new version under root, which no reader sees yet; return its path.
     Rejected rows are written beside it first, so no version lacks them."""
-    spark = df.sparkSession
-    version = time.time_ns() // 1000
-    path = f"{root.rstrip('/')}/v-{version}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/v-{time.time_ns() // 1000}-{uuid.uuid4().hex[:8]}"
     if rejects is not None:
         rejects.write.parquet(f"{path}-rejects")
     df.write.parquet(path)
-    commits.commit(spark, root, version, path)
     return path
 
 
+def publish(df: DataFrame, root: str, rejects: DataFrame | None = None) -> str:
+    """Write df as a new version under root and register it; return its path."""
+    path = write_version(df, root, rejects)
+    commits.commit(df.sparkSession, root, time.time_ns() // 1000, path)
+    return path
+
+
+def _joint_root(root: str) -> str:
+    return f"{root.rstrip('/').rsplit('/', 1)[0]}/_joint"
+
+
+def switch_together(spark: SparkSession, data_dir: str, paths: list[str]) -> None:
+    """Make written versions of several tables the latest ones, all at once."""
+    commits.commit(spark, _joint_root(table_root(spark, data_dir, "any")), time.time_ns() // 1000, *paths)
+
+
 def append(df: DataFrame, root: str) -> str:
     """Add the rows of df to the log under root; return their path."""
     return publish(df, f"{root.rstrip('/')}/appended")
@@ -52,7 +65,9 @@ def appended(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    last = commits.latest(spark, root)
+    """The version registered last, by itself or together with other tables."""
+    found = [commits.latest(spark, root), commits.latest(spark, _joint_root(root), below=root)]
+    last = max((f for f in found if f), default=None)
     return None if last is None else spark.read.parquet(last[1])
 
 

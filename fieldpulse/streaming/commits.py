@@ -28,10 +28,13 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+def latest(spark: SparkSession, root: str, below: str | None = None) -> tuple[int, str] | None:
+    """The last registered output, optionally only of those ``below`` a folder."""
     idx = committed(spark, root)
     if idx is None:
         return None
+    if below:
+        idx = idx.where(F.col("path").startswith(f"{below.rstrip('/')}/"))
     row = idx.orderBy(F.col("batch_id").desc()).first()
     return None if row is None else (row.batch_id, row.path)
 
@@ -41,5 +44,6 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return idx is not None and idx.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, path: str) -> None:
-    spark.createDataFrame([(batch_id, path)], SCHEMA).coalesce(1).write.mode("append").json(_index(root))
+def commit(spark: SparkSession, root: str, batch_id: int, *paths: str) -> None:
+    """Register outputs.  They stand in one file, so readers see all of them or none."""
+    spark.createDataFrame([(batch_id, p) for p in paths], SCHEMA).coalesce(1).write.mode("append").json(_index(root))
