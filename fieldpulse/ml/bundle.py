@@ -76,8 +76,11 @@ def latest_bundle(spark: SparkSession, name: str, key: str) -> tuple[str, dict]
     row = max((f for f in found if f), default=None)
     if row is None:
         return None
-    meta = json.loads(spark.read.text(f"{row.path}/meta").first()[0])
-    return row.path, meta
+    return row.path, read_meta(spark, row.path)
+
+
+def read_meta(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(f"{path}/meta").first()[0])
 
 
 def load_part(spark: SparkSession, path: str, part: str) -> TreeModel:
