@@ -51,3 +51,17 @@ def value_runs(df: DataFrame, key: str, order: list[str], value: Column, wanted:
                  *[F.max(n).alias(n) for n in highest]))
     runs = parts.where(~at_edge).unionByName(edges.drop("_run"))
     return runs.join(last, key).withColumn("at_end", F.col("_to") == F.col("_end")).drop("_from", "_to", "_end")
+
+
+def running_max(df: DataFrame, key: str, order: list[str], column: str, name: str) -> DataFrame:
+    """Add the largest ``column`` of the rows before each one in its ``key``'s
+    series (null for the first), whatever the series' length."""
+    spread = with_positions(df, [key, *order], "_pos").withColumn("_bucket", F.floor(F.col("_pos") / BUCKET_ROWS))
+    before = (Window.unboundedPreceding, -1)
+    inside = F.max(column).over(Window.partitionBy(key, "_bucket").orderBy("_pos").rowsBetween(*before))
+    # Only series that cross a bucket's edge get anything from earlier buckets.
+    carried = spread.groupBy(key, "_bucket").agg(F.max(column).alias("_most")).select(
+        key, "_bucket", F.max("_most").over(Window.partitionBy(key).orderBy("_bucket").rowsBetween(*before)).alias("_most")) \
+        .where("_most is not null")
+    return spread.withColumn("_inside", inside).join(carried, [key, "_bucket"], "left") \
+        .withColumn(name, F.greatest("_inside", "_most")).select(*df.columns, name)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..ml.bundle import bundle_key
 from ..session import state_path
-from ..sources.tables import readings, stream_source
-from ..streaming import daily_stream, ingest_stream
+from ..sources.tables import load, readings, stream_source
+from ..streaming import alert_stream, daily_stream, ingest_stream
 
 
 def readings_ingest_stream(spark: SparkSession, data_dir: str, stream_name: str | None = None) -> DataFrame:
@@ -36,3 +36,15 @@ def daily_moisture_stream(spark: SparkSession, data_dir: str, stream_name: str |
     if out is None:
         return spark.createDataFrame([], "date date, avg_moisture double, reading_count bigint")
     return out
+
+
+def critical_soil_alerts(spark: SparkSession, data_dir: str, stream_name: str | None = None) -> DataFrame:
+    """Watch readings as they arrive and notify every farm at a location where
+    a sensor turns critically dry or wet; returns the stored notifications.
+    Rerunning resumes from the stream's checkpoint."""
+    key = stream_name or bundle_key(data_dir.rstrip("/"), "alerts")
+    root = state_path(spark, "streams", "alerts", key)
+    folder, names = stream_source(spark, data_dir, "readings")
+    q = alert_stream.start(spark, folder, f"{root}/out", f"{root}/checkpoint", load(spark, data_dir, "farms"), glob=names)
+    q.awaitTermination()
+    return alert_stream.notifications(spark, f"{root}/out")
