@@ -55,7 +55,11 @@ def test_means_are_rounded_once(spark):
     assert mean(many) == 45.12
     assert mean(many.select((-F.col("x")).alias("x"))) == -45.12
     assert mean(spark.createDataFrame([(-45.125,), (None,)], "x double")) == -45.13
-    assert mean(spark.createDataFrame([(1e300,), (1.0,)], "x double")) == 500000000.5
+    assert mean(spark.createDataFrame([(2e9,)], "x double")) == 2e9
+    assert mean(spark.createDataFrame([(1e12,), (0.01,), (2.0,)], "x double")) == 333333333334.0
+    # Values that are no numbers are left out; beyond 1e16 a value counts as that much.
+    assert mean(spark.createDataFrame([(40.0,), (float("nan"),), (float("inf"),)], "x double")) == 40.0
+    assert mean(spark.createDataFrame([(1e300,), (0.0,)], "x double")) == 5e15
     assert mean(many.limit(0)) is None
 
 
