@@ -3,7 +3,7 @@
 The package turns stored sensor readings, uploaded CSV files, weather API
 payloads, field observations and people/farm dimensions into dashboard
 summaries, period reports, rule-based soil status and irrigation advice,
-time-series features, and MLlib models for soil status and moisture
+time-series features, and tree models for soil status and moisture
 forecasting.
 
 Layout:
