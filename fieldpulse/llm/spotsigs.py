@@ -1,9 +1,10 @@
 """Document fingerprints from chains of content words after common words.
 
-A signature is the chain of ``CHAIN`` content words that follow a common word
+A signature is the chain of two content words that follow a common word
 (further common words between them are skipped).  Natural prose is full of
 such places, while menus and boilerplate have few.  A fingerprint is the set
-of a text's signatures, each as a 32-bit hash.
+of a text's signatures, each as a 32-bit hash.  Near copies across a corpus
+are pairs of fingerprints of similar length that share rare signatures.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordering import with_positions
+from ..session import checkpoint_root
 from ..sources.tables import load
 
 # Common words of English, German, French and Spanish prose.
@@ -23,8 +25,8 @@ ANCHORS = (
     "de des du elle en est et il la le les par pour que qui un une "
     "como con de del el en es la las los no para por que se un una y"
 ).split()
-#: Fingerprints whose lengths differ by more than this factor aren't compared.
-LEAST_LIKENESS = 0.02
+#: Likeness from which two documents count as near copies.
+NEAR_COPY = 0.8
 
 
 def signatures(text: Column) -> Column:
@@ -52,19 +54,62 @@ def fingerprint_text(signature_set: Column) -> Column:
 
 def length_class(signature_set: Column, threshold: float) -> Column:
     """Sets that are alike by ``threshold`` or more lie in the same or the next class."""
-    return F.floor(F.log(F.size(signature_set).cast("double")) / -math.log(threshold)).cast("int")
+    # The small addend keeps sizes that are just a factor apart from landing two classes apart.
+    return F.floor(F.log(F.size(signature_set).cast("double")) / -math.log(threshold - 1e-9)).cast("int")
 
 
-def likeness(a: Column, b: Column, threshold: float = LEAST_LIKENESS) -> Column:
-    """Jaccard likeness of two fingerprints, 0 to 1.
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two fingerprints, 0 to 1."""
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
+
+
+def fingerprint_classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, class_id, signatures) of each row; rows with equal fingerprints have one ``class_id``."""
+    known = docs.select("doc_id", signatures(F.col("text")).alias("signatures"))
+    return known.select("doc_id", F.md5(fingerprint_text(F.col("signatures")).cast("binary")).alias("class_id"), "signatures")
+
 
-    The smaller length over the larger bounds it from above, so sets two or
-    more length classes apart can't reach ``threshold``; they count as 0 and
-    their members are never looked at.
+def near_copies(classes: DataFrame, threshold: float = NEAR_COPY) -> DataFrame:
+    """Pairs (class_a, class_b, doc_a, doc_b, likeness) of fingerprints alike by ``threshold`` or more.
+
+    ``classes`` comes from ``fingerprint_classes``, which also tells the
+    documents of a class; copies aren't expanded into pairs.  ``doc_a`` and
+    ``doc_b`` are the smallest ids of their classes, null if no row has one.
+    Each pair comes once, the shorter fingerprint first.  An empty table has none.
+
+    Sets this much alike share a signature among the rarest few of each, so
+    they meet there, by length class, and only if what follows in both can
+    still reach the threshold.  Those that meet are compared exactly.
     """
-    common = F.size(F.array_intersect(a, b))
-    near = F.abs(length_class(a, threshold) - length_class(b, threshold)) <= 1
-    return F.when(near, common / (F.size(a) + F.size(b) - common)).otherwise(0.0)
+    checkpoint_root(classes.sparkSession)
+    sets = (classes.groupBy("class_id").agg(F.min("doc_id").alias("doc"), F.first("signatures").alias("signatures"))
+            .withColumn("n", F.size("signatures")).checkpoint())
+    single = sets.select("class_id", "n", length_class(F.col("signatures"), threshold).alias("length"),
+                         F.explode("signatures").alias("signature"))
+    frequency = single.groupBy("signature").agg(F.count("*").alias("sets"))
+    # A signature of one set alone links nothing, but keeps its place among the rarest.
+    ranked = (single.join(frequency, "signature").groupBy("class_id", "n", "length")
+              .agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ranked")))
+    few = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9).cast("int") + 1
+    keys = (ranked.select("class_id", "n", "length", F.posexplode(F.slice("ranked", F.lit(1), few)).alias("at", "key"))
+            .where("key.sets > 1").select("class_id", "n", "length", "at", F.col("key.signature").alias("signature")))
+    keys = keys.checkpoint()
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("signature", "length", *[F.col(c).alias(f"{c}_{name}") for c in ("class_id", "n", "at")])
+
+    longer = keys.withColumn("length", F.explode(F.array("length", F.col("length") - 1)))
+    left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    met = (side(keys, "a").join(side(longer, "b"), ["signature", "length"])
+           .where(F.struct("n_a", "class_id_a") < F.struct("n_b", "class_id_b"))
+           .where(left >= (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
+           .select(F.col("class_id_a").alias("class_a"), F.col("class_id_b").alias("class_b")).distinct())
+    for name in ("a", "b"):
+        met = met.join(sets.select(F.col("class_id").alias(f"class_{name}"), F.col("doc").alias(f"doc_{name}"),
+                                   F.col("signatures").alias(f"set_{name}")), f"class_{name}")
+    alike = met.withColumn("likeness", likeness(F.col("set_a"), F.col("set_b"))).where(F.col("likeness") >= threshold)
+    return alike.select("class_a", "class_b", "doc_a", "doc_b", "likeness")
 
 
 def compare_with_successors(docs: DataFrame) -> DataFrame:
