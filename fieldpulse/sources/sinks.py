@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import state_path
 from ..streaming import commits
+from . import parts
 
 
 def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -27,21 +28,45 @@ def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return state_path(spark, "tables", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
 
 
+def _new_path(root: str, kind: str) -> str:
+    return f"{root.rstrip('/')}/{kind}-{time.time_ns() // 1000}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, root: str, rejects: DataFrame | None = None) -> str:
     """Write df as a new version under root, which no reader sees yet; return its path.
     Rejected rows are written beside it first, so no version lacks them."""
-    path = f"{root.rstrip('/')}/v-{time.time_ns() // 1000}-{uuid.uuid4().hex[:8]}"
+    path = _new_path(root, "v")
     if rejects is not None:
         rejects.write.parquet(f"{path}-rejects")
     df.write.parquet(path)
     return path
 
 
+def write_upserted(store: DataFrame, held: str | None, batch: DataFrame, root: str, merge, rejects: DataFrame) -> str:
+    """As ``write_version``, for a store in parts: of the version ``held``, only
+    the parts that the batch touches are written anew."""
+    path = _new_path(root, "parts")
+    rejects.write.parquet(f"{path}-rejects")
+    return parts.write_upserted(store, held if held and _in_parts(held) else None, batch, path, merge)
+
+
+def _in_parts(path: str) -> bool:
+    return path.rsplit("/", 1)[1].startswith("parts-")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    return parts.read(spark, path) if _in_parts(path) else spark.read.parquet(path)
+
+
+def register(spark: SparkSession, root: str, path: str) -> str:
+    """Make a written version the latest one; return its path."""
+    commits.commit(spark, root, time.time_ns() // 1000, path)
+    return path
+
+
 def publish(df: DataFrame, root: str, rejects: DataFrame | None = None) -> str:
     """Write df as a new version under root and register it; return its path."""
-    path = write_version(df, root, rejects)
-    commits.commit(df.sparkSession, root, time.time_ns() // 1000, path)
-    return path
+    return register(df.sparkSession, root, write_version(df, root, rejects))
 
 
 def _joint_root(root: str) -> str:
@@ -64,11 +89,17 @@ def appended(spark: SparkSession, root: str) -> DataFrame | None:
     return None if runs is None else spark.read.parquet(*[r.path for r in runs.select("path").collect()])
 
 
-def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The version registered last, by itself or together with other tables."""
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Where the version lies that was registered last, by itself or together with other tables."""
     found = [commits.latest(spark, root), commits.latest(spark, _joint_root(root), below=root)]
     last = max((f for f in found if f), default=None)
-    return None if last is None else spark.read.parquet(last[1])
+    return None if last is None else last[1]
+
+
+def latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The version registered last."""
+    path = latest_path(spark, root)
+    return None if path is None else read_version(spark, path)
 
 
 def next_ids(existing: DataFrame, new_rows: DataFrame, order: list[str], id_col: str = "id") -> DataFrame:

@@ -31,9 +31,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def reads_current(spark: SparkSession) -> bool:
+    return spark.conf.get(READ_CURRENT, "false") == "true"
+
+
 def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one stored table, optionally projected to ``columns``."""
-    if spark.conf.get(READ_CURRENT, "false") == "true":
+    if reads_current(spark):
         df = current(spark, data_dir, name)
     else:
         df = spark.read.parquet(table_path(data_dir, name))

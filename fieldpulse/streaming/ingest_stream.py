@@ -3,7 +3,8 @@
 Uploads arrive as files in a landing folder (each a table of upload rows:
 file_id, file_name, uploaded_at, content).  Every micro-batch applies the
 batch ingest rules (file checks, row parsing, last-wins upsert) and
-publishes a new store snapshot.  The store keeps, per record, the apply key
+publishes a new store snapshot, for which it reads and writes only the parts
+of the store that hold uploaded records.  The store keeps, per record, the apply key
 (uploaded_at, file_id, row_no) of the row that wrote it, and a row replaces
 a record only when its key is larger.  The result is therefore identical to
 the batch ingest however the files are grouped into micro-batches and
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.upsert import APPLY_ORDER
 from ..sources import csv_upload as cu
+from ..sources import parts
 from ..sources.tables import READINGS_COLUMNS
 from . import commits
 
@@ -51,12 +53,10 @@ def _process(spark: SparkSession, store_root: str, initial: DataFrame):
         if commits.is_committed(spark, store_root, batch_id):
             return
         last = commits.latest(spark, store_root)
-        store = initial if last is None else spark.read.parquet(last[1])
-        files = cu.judge_files(batch_df)
-        winners = _winners(cu.accepted_rows(cu.parse_rows(files)))
+        parsed = cu.parse_rows(cu.judge_files(batch_df))
         path = f"{store_root.rstrip('/')}/snapshot-{batch_id:08d}-{uuid.uuid4().hex}"
-        merge(store, winners).write.parquet(path)
-        cu.rejected_rows(cu.parse_rows(files)).write.parquet(f"{path}-rejects")
+        cu.rejected_rows(parsed).write.parquet(f"{path}-rejects")
+        parts.write_upserted(initial, last and last[1], _winners(cu.accepted_rows(parsed)), path, merge)
         commits.commit(spark, store_root, batch_id, path)
     return run
 
@@ -81,4 +81,4 @@ def start(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: st
 def current_store(spark: SparkSession, store_root: str) -> DataFrame | None:
     """The latest published snapshot, as readings columns."""
     last = commits.latest(spark, store_root)
-    return None if last is None else spark.read.parquet(last[1]).select(*READINGS_COLUMNS)
+    return None if last is None else parts.read(spark, last[1]).select(*READINGS_COLUMNS)
