@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import load
+from .samples import passage
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 200        # labelled texts per language that a dictionary is made of, at most
 SAMPLE_PARTS = 32         # parts of a language that are ranked by themselves first
-SAMPLE_CHARS = 2000       # characters that each of them gives, at most
+SAMPLE_CHARS = 2000       # characters of the passage that each of them gives, from anywhere in it
 BLOCK = 1024              # bytes compressed at a time, so that the dictionary matters to the end of a text
 LEVEL = 5
 MIN_MARGIN = 0.002        # the best must be smaller than the runner-up by this share
@@ -35,16 +36,17 @@ def _letters_only(text: str) -> bytes:
 def fit_dictionaries(df: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id") -> dict[str, bytes]:
     """Dictionary content for each value of ``lang``.
 
-    Takes up to SAMPLE_TEXTS labelled texts per language, chosen by a hash of
-    ``order``; rows that share its value and their start count once.
+    Takes a passage of up to SAMPLE_TEXTS labelled texts per language, chosen by a
+    hash of ``order`` and the text; rows that share both count once.
     Rows with a null text or language aren't used; without any, the result is
     empty.  A dictionary holds at most SAMPLE_TEXTS * SAMPLE_CHARS characters.
     """
+    key = F.xxhash64(order, text)
     rows = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(order).alias("key"))
+        F.col(lang).alias("lang"), passage(F.col(text), SAMPLE_CHARS, key).alias("text"), key.alias("key"))
     # Hashes first, so that tasks pass on no more texts than the sample holds.
     # The smallest of a language are among the smallest of its parts, which many tasks can rank.
-    last = rows.select("lang", "key", (F.spark_partition_id() % SAMPLE_PARTS).alias("part"))
+    last = rows.select("lang", "key").distinct().withColumn("part", F.pmod("key", F.lit(SAMPLE_PARTS)))
     for group in (["lang", "part"], ["lang"]):
         last = last.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).where(F.col("n") <= SAMPLE_TEXTS)
     last = last.groupBy("lang").agg(F.max("key").alias("last"))
@@ -109,9 +111,9 @@ def identified_documents(docs: DataFrame) -> DataFrame:
     dictionaries = fit_dictionaries(docs)
     if not dictionaries:
         return docs
-    found = docs.withColumn("_found", identify(F.col("text"), docs.sparkSession, dictionaries))
-    return (found.where(~F.col("_found.rejected")).withColumn("lang", F.col("_found.lang"))
-            .select(*docs.columns))
+    name = max(docs.columns, key=len) + "_"  # longer than any column's, so none has it
+    found = docs.withColumn(name, identify(F.col("text"), docs.sparkSession, dictionaries))
+    return found.where(~F.col(name)["rejected"]).withColumn("lang", F.col(name)["lang"]).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load
+from .samples import passage
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_TEXTS = 500        # texts that the field learns from, at most
-SAMPLE_CHARS = 20_000     # longest of them
+SAMPLE_CHARS = 20_000     # characters of the passage that each of them gives, from anywhere in it
+LEARNED_WORDS = 40        # words that it learns from together; longer stretches are cut
 LONGEST = 8               # words in a candidate span, at most
 EVIDENCE = 2.0            # log-odds that a span needs beyond being more likely than not
 
@@ -154,8 +156,9 @@ class SpanField:
         """Maximum likelihood by stochastic gradient steps over (text, spans) examples."""
         data = []
         for text, spans in examples:
-            for words in stretches(text):
-                if len(words) <= 40:
+            for stretch in stretches(text):
+                for at in range(0, len(stretch), LEARNED_WORDS):
+                    words = stretch[at:at + LEARNED_WORDS]
                     data.append((len(words), [(c, [k for s, k, e in spans if (s, e) == c[2:4]]) for c in
                                               self.candidates(text, words)]))
         order = random.Random(0)
@@ -223,8 +226,8 @@ def without_prefix(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
 
 def fit(df: DataFrame, text: str = "text", order: str = "doc_id") -> SpanField:
     """A field that has learned from a sample of the texts that hold digits or an "@"."""
-    rows = (df.where(F.col(text).rlike("[0-9@]") & (F.char_length(text) <= SAMPLE_CHARS))
-            .select(F.col(text).alias("t"), F.xxhash64(order, text).alias("h")))
+    key = F.xxhash64(order, text)
+    rows = df.where(F.col(text).rlike("[0-9@]")).select(passage(F.col(text), SAMPLE_CHARS, key).alias("t"), key.alias("h"))
     # Hashes first, so that tasks send no more texts than the sample holds.
     last = rows.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
     rows = rows.where(F.col("h") <= F.lit(last)).distinct().sort("h").collect()

@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns in one part of a conversation, about; a longer one comes in several rows.
-PART = 256
 
-
-def format_preferences(turns: DataFrame) -> DataFrame:
+def format_preferences(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
     """Examples (pair_id, part, prompt, chosen, rejected, chosen_mask, rejected_mask).
 
     ``turns`` has pair_id, side ("chosen" or "rejected"), turn (a number),
@@ -24,9 +21,9 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     mark of the assistant's turns.  The prompt holds the turns before the first
     that differs or that one side lacks.
 
-    Turns of a conversation are gathered PART turn numbers at a time, so one of
-    any length never has to fit a task: its strings go on from part to part,
-    and masks count from the start of their part.  Rows that repeat count once;
+    A pair comes in one row, part 0.  With ``part_turns`` its turns are gathered
+    that many turn numbers at a time, for conversations too long for a row: their
+    strings go on from part to part, and masks count from the start of their part.  Rows that repeat count once;
     several texts for one turn follow each other by role and text.  Null roles
     and texts render as empty, rows without a turn come first, and a pair whose
     sides are equal or that has only one side keeps an empty completion.
@@ -53,7 +50,8 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     def gathered(place: str) -> Column:
         return F.array_sort(F.collect_list(F.when(F.col("place") == place, turn))).alias(place)
 
-    rows = parted.groupBy("pair_id", F.floor(F.col("turn") / PART).alias("part")).agg(
+    part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("bigint")
+    rows = parted.groupBy("pair_id", part.alias("part")).agg(
         *map(gathered, ("prompt", "chosen", "rejected")))
 
     def shown(place: str) -> Column:

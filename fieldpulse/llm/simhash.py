@@ -183,9 +183,9 @@ def deduplicated_documents(docs: DataFrame) -> DataFrame:
     groups = near_duplicates(marked, F.col("text"), "doc_id", "_text")
     kept = groups.groupBy("component").agg(
         F.min(F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("_id"), "_text")).alias("first"))
-    kept = kept.select("first._id", F.col("first._text").alias("_hash"))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
-                      "left_semi").dropDuplicates(["doc_id", "text"]))
+    kept = kept.select("first._id", "first._text").alias("kept")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("kept._id")) & (F.xxhash64("docs.text") == F.col("kept._text"))
+    return docs.alias("docs").join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,8 @@ def test_odd_rows(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [
         (2, ""), (8, "k l m n o"), (9, "A b c d e"), (None, "f g h i j")]
     assert kept.columns == df.columns and deduplicated_documents(df.limit(0)).count() == 0
+    clashing = df.withColumns({name: F.lit(name) for name in ("_id", "_text", "_hash", "kept", "docs", "component")})
+    assert deduplicated_documents(clashing).count() == 4
 
 
 def test_groups_that_share_ids_or_have_none(spark):
