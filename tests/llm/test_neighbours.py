@@ -1,6 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from fieldpulse.llm import neighbours as module
 from fieldpulse.llm.neighbours import embedding_neighbours, nearest_vectors, search_shard
 
 
@@ -39,7 +41,26 @@ def test_whole_table(spark, sf_check):
     assert all(hits) and len(hits) / len(scores) >= 0.9
 
 
-def test_odd_vectors_and_ties(spark):
+def test_recall_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(module, "SHARD", 100)
+    monkeypatch.setattr(module, "QUERIES", 10)
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((40, 24))
+    vectors = centres[rng.integers(0, 40, 3000)] + 0.15 * rng.standard_normal((3000, 24))
+    vectors[::3] = centres[0] + 0.15 * rng.standard_normal((1000, 24))  # a third lies close together
+    want = exact(np.arange(3000), vectors, range(0, 3000, 50))
+    visits, search = [], module._search_cells
+    monkeypatch.setattr(module, "_search_cells", lambda v, q: visits.append(q.count()) or search(v, q))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, F.col("vec_id"), F.col("embedding"), F.col("vec_id") % 50 == 0).collect()
+    assert len(found) == len({(r.query_id, r["rank"]) for r in found}) == 5 * len(want)
+    assert sum(r.vec_id in {i for i, _ in want[r.query_id]} for r in found) / len(found) >= 0.9
+    assert visits[0] == 60 and visits[1] < 60 * 31 / 2  # of 32 cells, most stay closed
+
+
+@pytest.mark.parametrize("shard", [8192, 4])
+def test_odd_vectors_and_ties(spark, monkeypatch, shard):
+    monkeypatch.setattr(module, "SHARD", shard)
     rows = [(i, [1.0, 2.0]) for i in range(3, 40)] + [(0, [2.0, 1.0]), (0, [2.0, 1.0]), (1, None), (2, [0.0, 0.0]),
             (50, [1.0, None]), (100, [float("nan"), 1.0]), (150, [float("inf"), 1.0]), (None, [1.0, 2.0]), (200, []),
             (250, [1.0, 2.0]), (300, [1.0, 1.0, 1.0]), (301, [1.0, 1.0, 0.0])]
