@@ -170,7 +170,8 @@ def near_duplicates(df: DataFrame, text: Column, *ids: str) -> DataFrame:
     answer = classes.join(joined, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"),
         F.coalesce("component", "fingerprint").alias("component"))
-    return prints.join(answer, "fingerprint").select(*ids, "fingerprint", "component_id", "component")
+    # Stored first, so that adaptive execution can split a fingerprint that many rows share.
+    return prints.join(answer.checkpoint(), "fingerprint").select(*ids, "fingerprint", "component_id", "component")
 
 
 def deduplicated_documents(docs: DataFrame) -> DataFrame:
