@@ -16,7 +16,7 @@ from fieldpulse.llm.language import identified_documents
 from fieldpulse.llm.mixing import mixed_documents
 from fieldpulse.llm.personal_data import redacted_documents
 from fieldpulse.llm.simhash import deduplicated_documents
-from fieldpulse.session import state_path
+from fieldpulse.sources import sinks
 from fieldpulse.sources.tables import load
 
 
@@ -54,11 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``, each written as Parquet and read again."""
-    docs = load(spark, sf_dir, "documents")
-    folder = state_path(spark, "corpus", uuid.uuid4().hex)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the documents of ``sf_dir``, each written as Parquet and read again.
+
+    With a ``name``, work goes on after the last stage that a run of the same
+    name finished over this folder; without one, every stage runs.  Once a stage
+    is written, the files that this run made for the one before it are deleted.
+    """
+    root = sinks.table_root(spark, sf_dir, f"corpus-{name or uuid.uuid4().hex}")
+    finished = [name and sinks.latest_path(spark, f"{root}/{stage}") for stage, _ in STAGES]
+    done = max((i for i, path in enumerate(finished, 1) if path), default=0)
+    docs = spark.read.parquet(finished[done - 1]) if done else load(spark, sf_dir, "documents")
+    made = None
+    for stage, function in STAGES[done:]:
+        before, made = made, sinks.publish(function(spark, docs, sf_dir), f"{root}/{stage}")
+        docs = spark.read.parquet(made)
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return docs
