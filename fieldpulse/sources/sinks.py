@@ -84,9 +84,19 @@ def append(df: DataFrame, root: str) -> str:
 
 
 def appended(spark: SparkSession, root: str) -> DataFrame | None:
-    """All rows appended to the log under root."""
-    runs = commits.committed(spark, f"{root.rstrip('/')}/appended")
-    return None if runs is None else spark.read.parquet(*[r.path for r in runs.select("path").collect()])
+    """All rows appended to the log under root.
+
+    The log is read as one folder, however many runs have added to it; files of
+    runs that never finished are left out, as those aren't registered.
+    """
+    log = f"{root.rstrip('/')}/appended"
+    runs = commits.committed(spark, log)
+    if runs is None:
+        return None
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(log)
+    finished = runs.select(F.element_at(F.split("path", "/"), -1).alias("_run")).distinct()
+    return (rows.withColumn("_run", F.element_at(F.split("_metadata.file_path", "/"), -2))
+            .join(finished, "_run", "left_semi").select(*rows.columns))
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
