@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.sqlref import moisture_category_sql, soil_status_sql
-from ..operators.asof import epoch_seconds
 from ..operators.runs import value_runs
 from ..sources.tables import readings
 
@@ -46,22 +45,33 @@ def irrigation_effect(spark: SparkSession, data_dir: str, hours: int = 24) -> Da
     """How moisture changes in the ``hours`` after watering, per location and
     moisture category, beside equally moist soil that wasn't watered.
 
-    A reading's later readings lie in its own time bucket or in the next one.
-    So each reading is also handed to the bucket before, and no task needs
-    more of a sensor than two buckets.
+    A reading's later readings lie in its own time bucket, behind it, or in the
+    next one, up to its own place there.  So each reading is also handed to the
+    bucket before, and running sums by place give every reading its later ones:
+    all of the bucket, less those up to it, plus those of the next up to it.
+    No task needs more of a sensor than two buckets, and the work doesn't depend
+    on how many readings fall into ``hours``.
     """
-    span = hours * 3600
+    span = hours * 3600 * 1_000_000
     rows = readings(spark, data_dir, "sensor_id", "location", "timestamp", "irrigation_action", M) \
         .where(F.abs(M) < float("inf"))
-    bucket = F.floor(epoch_seconds("timestamp") / span)
+    micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
     # Moisture in millionths, so that sums don't depend on their order.
-    spread = rows.withColumn("_units", F.round(F.col(M) * 1_000_000).cast("decimal(38,0)")) \
-        .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_bucket", bucket - F.col("_copy"))
-    # Ranges of timestamps are given in SQL: the column functions take numbers only.
-    later = f"""OVER (PARTITION BY sensor_id, _bucket ORDER BY timestamp RANGE BETWEEN
-        INTERVAL '0.000001' SECOND FOLLOWING AND INTERVAL '{span}' SECOND FOLLOWING)"""
-    seen = spread.select("*", F.expr(f"sum(_units) {later}").alias("_sum"), F.expr(f"count(_units) {later}").alias("_n")) \
-        .where((F.col("_copy") == 0) & (F.col("_n") > 0))
+    place = F.pmod(micros, F.lit(span))
+    spread = rows.withColumns({"_units": F.round(F.col(M) * 1_000_000).cast("decimal(38,0)"),
+                               "_bucket": F.round((micros - place) / span), "_place": place}) \
+        .withColumn("_next", F.explode(F.array(F.lit(False), F.lit(True)))) \
+        .withColumn("_bucket", F.col("_bucket") - F.col("_next").cast("int"))
+    bucket = Window.partitionBy("sensor_id", "_bucket").orderBy("_place")
+    whole = bucket.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def later(c: Column) -> Column:
+        own = F.when(~F.col("_next"), c).otherwise(0)
+        return F.sum(own).over(whole) + F.sum(F.when(F.col("_next"), c).otherwise(-c)).over(so_far)
+
+    seen = spread.select("*", later(F.col("_units")).alias("_sum"), later(F.lit(1)).alias("_n")) \
+        .where(~F.col("_next") & (F.col("_n") > 0))
     change = (F.col("_sum") / F.col("_n") - F.col("_units")).cast("decimal(38,12)")
     watered = F.lower(F.trim("irrigation_action")) == "irrigate"
     watered = F.coalesce(watered, F.lit(False))

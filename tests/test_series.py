@@ -1,6 +1,7 @@
 """Jobs along series and over the whole store, against SQL."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,20 @@ def test_irrigation_effect(spark, folder):
     assert_same(series.irrigation_effect(spark, folder), duck(folder, series.IRRIGATION_EFFECT_SQL))
 
 
+def test_irrigation_effect_of_a_busy_sensor(spark, tmp_path):
+    # 200,000 readings within a day: looking at all later ones anew for each would take hours.
+    first = F.col("id") == 0
+    spark.range(200_000).select(
+        F.lit("s").alias("sensor_id"), F.lit("field").alias("location"),
+        F.timestamp_micros(F.col("id") * 400_000).cast("timestamp_ntz").alias("timestamp"),
+        F.when(first, "Irrigate").otherwise("").alias("irrigation_action"),
+        F.when(first, 30.0).otherwise(50.0).alias("soil_moisture_percent")).write.parquet(f"{tmp_path}/readings.parquet")
+    began = time.monotonic()
+    got = {r.moisture_category: r[2:] for r in series.irrigation_effect(spark, str(tmp_path)).collect()}
+    assert got == {"Low": (1, 0, 20.0, None, None), "Moderate": (0, 199_998, None, 0.0, None)}
+    assert time.monotonic() - began < 60
+
+
 def test_readings_with_weather(spark, folder):
     assert_same(weather.readings_with_weather(spark, folder), duck(folder, weather.READINGS_WITH_WEATHER_SQL))
 
