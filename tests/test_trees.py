@@ -104,3 +104,18 @@ def test_model_survives_saving(spark, rows, tmp_path):
     assert got[0] == got[1]
     assert abs(sum(got[0][0].probability) - 1) < 1e-9
     assert abs(sum(model.importances) - 1) < 1e-9
+
+
+def test_long_tables_send_sums_not_rows(spark, monkeypatch):
+    rounds, begin = [], trees._Round.__init__
+
+    def noted(self, now, *rest):
+        rounds.append(now)
+        begin(self, now, *rest)
+
+    monkeypatch.setattr(trees._Round, "__init__", noted)
+    data = spark.range(60_000).select("id", array_to_vector(F.array(*[(F.col("id") % k).cast("double") for k in (7, 11, 13, 17)]))
+                                      .alias("features"), (F.col("id") % 11).cast("double").alias("label"))
+    fit_forest(data, 2, Growth(2))
+    assert all(large for now in rounds for _, node, large in now if node == 1)
+    assert len(rounds) == 3
