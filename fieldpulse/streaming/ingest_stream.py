@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.upsert import APPLY_ORDER
+from ..operators.upsert import APPLY_ORDER, together
 from ..sources import csv_upload as cu
 from ..sources import parts
 from ..sources.tables import READINGS_COLUMNS
@@ -37,15 +37,15 @@ def _winners(accepted: DataFrame) -> DataFrame:
                       F.col("_w.k").alias("_applied"))
 
 
-def merge(store: DataFrame, batch: DataFrame) -> DataFrame:
+def merge(store: DataFrame, batch: DataFrame, place: dict[str, Column]) -> DataFrame:
     """Store with ``_applied`` keys, updated by batch winners whose key is
     larger than the record's current one (records never written by an
     upload have a null key and lose to any upload)."""
-    cur = store.select("record_id", F.col("_applied").alias("_old"))
-    newer = batch.join(cur, "record_id", "left") \
-        .where(F.col("_old").isNull() | (F.col("_applied") > F.col("_old"))).drop("_old")
-    keep = store.join(newer.select("record_id"), "record_id", "left_anti")
-    return keep.unionByName(newer)
+    rows, record = together(store, batch, place)
+    rows = rows.withColumns({"_old": F.max(F.when(~F.col("_new"), F.col("_applied"))).over(record),
+                             "_latest": F.max(F.when(F.col("_new"), F.col("_applied"))).over(record)})
+    replaced = F.col("_latest").isNotNull() & (F.col("_old").isNull() | (F.col("_latest") > F.col("_old")))
+    return rows.where(F.col("_new") == replaced).drop("_new", "_old", "_latest")
 
 
 def _process(spark: SparkSession, store_root: str, initial: DataFrame):
