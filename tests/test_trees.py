@@ -1,6 +1,7 @@
 """Tree ensembles against a plain recursive version, and laws of how they grow."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -119,3 +120,13 @@ def test_long_tables_send_sums_not_rows(spark, monkeypatch):
     fit_forest(data, 2, Growth(2))
     assert all(large for now in rounds for _, node, large in now if node == 1)
     assert len(rounds) == 3
+
+
+@pytest.mark.parametrize("classes", [0, 3])
+def test_a_task_sends_few_numbers_per_bin(classes):
+    growth = Growth(4, features=2 if classes else None, class_weights=(1.0,) * classes)
+    job = trees._Round([(0, 1, True)], {0: trees._Path({})}, trees._Forest(42, True, classes > 0), growth, 4)
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(9)), "label": pa.array([0.0, 1.0, 2.0] * 3),
+                                        "bins": pa.array([bytes([i, 1, 2, 3]) for i in range(9)], pa.binary())})
+    sent, = job.send(iter([batch, batch]))
+    assert len(sent.column("bins")[0].as_py()) == 8 * trees.BINS * (2 * classes if classes else 4 * 2)
