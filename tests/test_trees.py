@@ -130,3 +130,12 @@ def test_a_task_sends_few_numbers_per_bin(classes):
                                         "bins": pa.array([bytes([i, 1, 2, 3]) for i in range(9)], pa.binary())})
     sent, = job.send(iter([batch, batch]))
     assert len(sent.column("bins")[0].as_py()) == 8 * trees.BINS * (2 * classes if classes else 4 * 2)
+
+
+def test_rows_are_stored_in_packs(rows):
+    stored = trees._spread(rows, [[0.5]] * len(rows.first().features), rows.count())
+    packs = stored.count()
+    held = stored.mapInArrow(lambda b: (r.select(["id", "label"]) for r in trees._unpacked(b)), "id bigint, label double")
+    assert packs <= rows.count() / 10
+    assert sorted(held.collect()) == sorted(rows.select(F.col("id").cast("long"), F.col("label").cast("double")).collect())
+    stored.unpersist()
